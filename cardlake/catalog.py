@@ -13,15 +13,23 @@ snapshot is D+1.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardlake.operators import clean, joins, reports
+from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, models, quality, reports
+from cardlake.operators import snapshots
+from cardlake.plans import daily, history, store
 from cardlake.rules import AS_WRITTEN
-from cardlake.sources.tables import read_table, read_tables
+from cardlake.schemas import RAW_SCHEMAS, TRANSACTION_COLUMNS
+from cardlake.session import run_folder
+from cardlake.sources import csv_lines, files, jdbc, ranges
+from cardlake.sources.tables import read_table, read_tables, table_path
 
 RUN_DATE = _dt.date(2019, 11, 1)
 NEXT_DATE = _dt.date(2019, 11, 2)
+SOURCE_TABLES = ("user_data", "card_data", "transaction_data")
 
 
 def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,3 +228,282 @@ def refund_summary_by_merchant(spark: SparkSession, source_dir: str) -> DataFram
 def error_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per standardised error reason and year."""
     return reports.error_reason_counts(read_table(spark, source_dir, "transaction_data"))
+
+
+# ---------------------------------------------------------------- quality and profiles
+
+
+def coordinate_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing coordinates before and after the latitude rule."""
+    return quality.coordinate_null_counts(read_table(spark, source_dir, "user_data"), AS_WRITTEN.at(RUN_DATE))
+
+
+def users_missing_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose cleaned latitude or longitude is missing."""
+    return quality.users_missing_coordinates(_users(spark, source_dir))
+
+
+def card_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each card number labelled by its digit count."""
+    return quality.card_number_check(read_table(spark, source_dir, "card_data"))
+
+
+def card_length_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards per card-number length."""
+    return quality.card_length_counts(read_table(spark, source_dir, "card_data"))
+
+
+def non_sixteen_digit_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards whose number is not 16 digits long."""
+    return quality.non_sixteen_digit_cards(read_table(spark, source_dir, "card_data"))
+
+
+def distinct_mcc_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct merchant category codes, NULL counted as a value."""
+    return quality.distinct_count(read_table(spark, source_dir, "transaction_data"), "mcc", "distinct_mcc")
+
+
+def age_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recorded age against the age derived from the birth month."""
+    return quality.age_consistency(read_table(spark, source_dir, "user_data"), AS_WRITTEN.at(RUN_DATE))
+
+
+def join_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose join keys find no partner."""
+    users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
+    return quality.join_key_audit(users, cards, txns)
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs per column of the card-level wide table."""
+    return quality.column_null_profile(_wide(spark, source_dir))
+
+
+def user_coordinate_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invalid or missing coordinates replaced by the median of the valid ones."""
+    return imputation.repair_coordinates(read_table(spark, source_dir, "user_data"))
+
+
+def transaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct transaction rows with the number of versions of each id."""
+    return quality.transaction_versions(read_table(spark, source_dir, "transaction_data"))
+
+
+def transaction_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction rows that cannot enter the warehouse, with the first failing reason.
+
+    The rows are written to the quarantine table of a fresh run folder, and the
+    passing rows to its clean-transactions table; the quarantine is read back.
+    """
+    users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
+    checked = quality.quarantine_reasons(users, cards, txns)
+    root = run_folder(spark, "transaction_quarantine")
+    passed, failed = quality.split_quarantine(checked)
+    files.write_date_partition(failed, os.path.join(root, "quarantine"), RUN_DATE)
+    files.write_date_partition(passed, os.path.join(root, "accepted"), RUN_DATE)
+    return files.read_date_partition(spark, os.path.join(root, "quarantine"), RUN_DATE)
+
+
+def user_join_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the user-only join multiplies each user's transactions by their cards."""
+    users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
+    return inflation.user_join_inflation(users, cards, txns, AS_WRITTEN.at(RUN_DATE))
+
+
+# ---------------------------------------------------------------- snapshots and history
+
+
+def user_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users inserted, deleted or changed between day D and D+1."""
+    old, new = read_tables(spark, source_dir, "user_data", "user_data_next")
+    return snapshots.snapshot_diff(old, new, "id", "user_id")
+
+
+def card_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards inserted, deleted or changed between day D and D+1."""
+    old, new = read_tables(spark, source_dir, "card_data", "card_data_next")
+    return snapshots.snapshot_diff(old, new, "id", "card_id")
+
+
+def _history(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    old, new = read_tables(spark, source_dir, table, f"{table}_next")
+    root = os.path.join(run_folder(spark, f"{table}_history"), "history")
+    history.store(history.start(old, RUN_DATE), root, RUN_DATE)
+    history.merge_into(spark, root, new, NEXT_DATE)
+    return history.load(spark, root, NEXT_DATE)
+
+
+def user_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of every user after merging the D+1 snapshot."""
+    return _history(spark, source_dir, "user_data")
+
+
+def card_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of every card after merging the D+1 snapshot."""
+    return _history(spark, source_dir, "card_data")
+
+
+def newly_exposed_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards newly flagged on the dark web, with their last 30 days of activity."""
+    old, new, txns = read_tables(spark, source_dir, "card_data", "card_data_next", "transaction_data")
+    flagged = snapshots.newly_flagged(old, new)
+    start = _dt.datetime.combine(RUN_DATE - _dt.timedelta(days=30), _dt.time())
+    end = _dt.datetime.combine(RUN_DATE, _dt.time())
+    return snapshots.recent_activity(flagged, txns, start, end)
+
+
+def transaction_resend_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids sent again in the next day's batch: identical resends or changed versions."""
+    day, batch = read_tables(spark, source_dir, "transaction_data", "transaction_data_new")
+    return snapshots.resend_check(day, batch, TRANSACTION_COLUMNS)
+
+
+def incremental_transaction_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored transactions after upserting the next day's batch by id."""
+    stored, batch = read_tables(spark, source_dir, "transaction_data", "transaction_data_new")
+    root = os.path.join(run_folder(spark, "transaction_store"), "store")
+    store.initial_load(stored, root)
+    store.apply_batch(spark, root, batch)
+    return store.load(spark, root)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the next-day batch timed before the batch date, by event date."""
+    batch = read_table(spark, source_dir, "transaction_data_new")
+    return lateness.late_arrivals(batch, RUN_DATE)
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_cards_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct cards per merchant."""
+    return approx.approx_distinct_cards_per_merchant(read_table(spark, source_dir, "transaction_data"))
+
+
+def approx_amount_percentiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated amount percentiles per category group."""
+    return approx.approx_amount_percentiles_by_category(read_table(spark, source_dir, "transaction_data"))
+
+
+def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active users per month."""
+    return approx.approx_monthly_active_users(read_table(spark, source_dir, "transaction_data"))
+
+
+def heavy_hitter_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants holding at least 1% of all transactions."""
+    return approx.heavy_hitter_merchants(read_table(spark, source_dir, "transaction_data"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def user_spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users clustered into spending segments."""
+    return models.user_spend_segments(_wide(spark, source_dir))
+
+
+def dark_web_exposure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each labelled card's estimated chance of being seen on the dark web."""
+    users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
+    return models.dark_web_exposure_scores(users, cards, txns, AS_WRITTEN.at(RUN_DATE))
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next quarter's monthly revenue per category group."""
+    return models.category_revenue_forecast(_wide(spark, source_dir))
+
+
+def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unusual each transaction is for its card and user."""
+    return models.transaction_anomaly_scores(_wide(spark, source_dir))
+
+
+# ---------------------------------------------------------------- ingest, warehouse and delivery
+
+
+def _sources(spark: SparkSession, source_dir: str, names=SOURCE_TABLES):
+    return [(n, (lambda n=n: read_table(spark, source_dir, n))) for n in names]
+
+
+def snapshot_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the three source tables into the run date's snapshot folders; rows per table."""
+    lake = os.path.join(run_folder(spark, "lake"), "lake")
+    return jdbc.ingest_tables(spark, _sources(spark, source_dir), lake, RUN_DATE)
+
+
+def partitioned_source_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transaction table read as two id ranges, exactly its rows."""
+    return ranges.read_parquet_by_ranges(
+        spark, table_path(source_dir, "transaction_data"), "id", 2, RAW_SCHEMAS["transaction_data"]
+    )
+
+
+def daily_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily job as written: snapshots in, user-only join, five Parquet files out."""
+    run = run_folder(spark, "daily_wide_table")
+    lake, warehouse = os.path.join(run, "lake"), os.path.join(run, "warehouse")
+    jdbc.ingest_tables(spark, _sources(spark, source_dir), lake, RUN_DATE)
+    return daily.run_daily(spark, lake, warehouse, RUN_DATE, AS_WRITTEN, by="user", n_files=daily.BI_FILES)
+
+
+def wide_table_by_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected daily wide table, written to the run date's warehouse partition."""
+    users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
+    warehouse = os.path.join(run_folder(spark, "wide_table_by_card"), "warehouse")
+    wide = daily.build_wide(users, cards, txns, RUN_DATE, AS_WRITTEN, by="card")
+    daily.write_wide(wide, warehouse, RUN_DATE, by="card")
+    return daily.read_wide(spark, warehouse, RUN_DATE, by="card")
+
+
+def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two consecutive run dates built into date partitions; totals per date."""
+    run = run_folder(spark, "warehouse_backfill")
+    lake, warehouse = os.path.join(run, "lake"), os.path.join(run, "warehouse")
+    jdbc.ingest_tables(spark, _sources(spark, source_dir), lake, RUN_DATE)
+    next_day = [
+        ("user_data", lambda: read_table(spark, source_dir, "user_data_next")),
+        ("card_data", lambda: read_table(spark, source_dir, "card_data_next")),
+        ("transaction_data", lambda: read_table(spark, source_dir, "transaction_data_new")),
+    ]
+    jdbc.ingest_tables(spark, next_day, lake, NEXT_DATE)
+    daily.run_daily(spark, lake, warehouse, RUN_DATE, AS_WRITTEN)
+    daily.run_daily(spark, lake, warehouse, NEXT_DATE, AS_WRITTEN, transaction_days=(0, 1))
+    totals = daily.date_totals(spark, warehouse)
+    return totals.select(F.col("run_date").cast("date").alias("run_date"), "wide_rows", "amount_total")
+
+
+def warehouse_partitioned_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The card-level wide table stored by transaction year and month; rows per partition."""
+    path = os.path.join(run_folder(spark, "warehouse_by_month"), "wide_by_month")
+    files.write_partitioned(_wide(spark, source_dir), path, ["year", "month"])
+    stored = spark.read.parquet(path)
+    return stored.groupBy(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def report_single_file_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly category revenue report written as one headed CSV file and read back."""
+    report = reports.category_yearly_revenue(_wide(spark, source_dir))
+    folder = os.path.join(run_folder(spark, "report_export"), "category_yearly_revenue")
+    path = files.write_single_file(report, folder, "csv")
+    return files.read_csv(spark, path, report.schema)
+
+
+def publish_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day's warehouse rows delivered as CSV, ORC and a reporting table, with counts."""
+    wide = wide_table_by_card(spark, source_dir)
+    dest = os.path.join(run_folder(spark, "publish"), "extracts")
+    return daily.publish_extract(spark, wide, dest, RUN_DATE)
+
+
+def csv_transaction_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid records of the landed CSV transaction files; bad lines go to a quarantine table."""
+    lines = read_table(spark, source_dir, "transaction_csv")
+    parsed = csv_lines.parse_lines(lines)
+    root = run_folder(spark, "csv_transaction_load")
+    files.write_date_partition(csv_lines.quarantined_lines(parsed), os.path.join(root, "quarantine"), RUN_DATE)
+    files.write_date_partition(csv_lines.valid_records(parsed), os.path.join(root, "transactions"), RUN_DATE)
+    return files.read_date_partition(spark, os.path.join(root, "transactions"), RUN_DATE)

@@ -105,8 +105,8 @@ def parse_month_year(text: Column | str, lenient: bool = False) -> Column:
     """
     t = F.regexp_replace(_col(text), "/", "-")
     pattern = MONTH_YEAR_LENIENT if lenient else MONTH_YEAR
-    month = F.regexp_extract(t, pattern, 1).cast("int")
-    year = F.regexp_extract(t, pattern, 2).cast("int")
+    month = F.regexp_extract(t, pattern, 1).try_cast("int")
+    year = F.regexp_extract(t, pattern, 2).try_cast("int")
     return F.when(t.rlike(pattern), first_of_month(year, month))
 
 
@@ -131,11 +131,18 @@ def parse_event_time(text: Column | str) -> Column:
     with the session time zone or daylight saving.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, EVENT_TIME, i).cast("int") for i in range(1, 7)]
+    part = [F.regexp_extract(t, EVENT_TIME, i).try_cast("int") for i in range(1, 7)]
     ok = t.rlike(EVENT_TIME) & part[3].between(0, 23) & part[4].between(0, 59) & part[5].between(0, 59)
     return F.when(ok, F.try_make_timestamp_ntz(*part))
 
 
+def wall_clock(moment: _dt.datetime | _dt.date) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock moment, independent of any time zone."""
+    if not isinstance(moment, _dt.datetime):
+        moment = _dt.datetime(moment.year, moment.month, moment.day)
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def whole_years(start: Column | str, as_of: Column | _dt.date) -> Column:
     """Whole years from ``start`` to ``as_of``, truncated toward zero (negative for later dates)."""
     end = F.lit(as_of) if isinstance(as_of, _dt.date) else _col(as_of)
@@ -145,7 +152,7 @@ def whole_years(start: Column | str, as_of: Column | _dt.date) -> Column:
 def clock_text(ts: Column | str) -> Column:
     """``HH:mm:ss`` of a timestamp, built from its fields so no time zone applies."""
     t = _col(ts)
-    return F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t))
+    return F.when(t.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)))
 
 
 def zip_text(zip_code: Column | str, pad: bool = False) -> Column:

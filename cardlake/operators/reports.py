@@ -131,7 +131,7 @@ def monthly_active_users(wide: DataFrame) -> DataFrame:
 
 def hourly_activity_profile(wide: DataFrame) -> DataFrame:
     """Rows and mean amount per hour of day (0-23, NULL when the time is unknown)."""
-    return wide.groupBy(F.substring("hour_of_day", 1, 2).cast("int").alias("hour")).agg(
+    return wide.groupBy(F.substring("hour_of_day", 1, 2).try_cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("transactions"), avg_money("amount").alias("avg_amount")
     )
 
