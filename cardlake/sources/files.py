@@ -173,4 +173,4 @@ def read_partition_folders(spark: SparkSession, root: str, column: str, values,
     if not paths:
         schema = reader.load(root).schema
         return spark.createDataFrame([], schema)
-    return reader.load(*paths)
+    return reader.load(paths)
