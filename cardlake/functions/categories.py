@@ -47,7 +47,7 @@ def credit_score_band(score: Column | str, rules: Rules) -> Column:
             .otherwise("Poor")
         )
     return (
-        F.when(~s.between(300, 850), F.lit(None).cast("string"))
+        F.when(s.isNull() | ~s.between(300, 850), F.lit(None).cast("string"))
         .when(s < 670, "Poor")
         .when(s <= 739, "Fair")
         .when(s <= 800, "Good")
