@@ -232,6 +232,32 @@ ON_RAW = {
 }
 
 
+AMOUNT = """CASE WHEN regexp_full_match(regexp_replace(amount, '[$,-]', '', 'g'), '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*')
+    THEN TRY_CAST(trim(regexp_replace(amount, '[$,-]', '', 'g')) AS DOUBLE) END"""
+DARK_WEB_FLAG = "lower(trim(c.card_on_dark_web)) IN ('t', 'true', 'y', 'yes', '1')"
+
+# Streaming queries: their final tables, once every row has arrived.
+ON_EVENT_TIMES = {
+    "streaming_late_rows": """
+        SELECT id, ts AS event_time, CAST(date_diff('second', ts, pm) AS BIGINT) AS lateness_seconds FROM (
+            SELECT id, ts, max(ts) OVER (ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+            FROM et WHERE ts IS NOT NULL) x
+        WHERE ts < pm - INTERVAL 24 HOUR""",
+    "streaming_card_bursts": """
+        SELECT card_id, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, count(DISTINCT id) AS transactions
+        FROM et WHERE ts IS NOT NULL AND card_id IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT id) >= 3""",
+    "streaming_user_running_totals": f"""
+        SELECT client_id, count(*) AS transactions,
+               CAST(round(sum(CAST({AMOUNT} AS DECIMAL(38, 6))), 2) AS DOUBLE) AS total_amount,
+               max(ts) AS last_event_time
+        FROM (SELECT DISTINCT * FROM et) d WHERE client_id IS NOT NULL GROUP BY 1""",
+    "streaming_dark_web_alerts": f"""
+        SELECT t.id AS "Transaction_id", t.card_id, t.client_id, CAST(t.ts AS DATE) AS transaction_date,
+               {AMOUNT.replace("amount", "t.amount")} AS amount
+        FROM et t JOIN card_data c ON c.id = t.card_id WHERE {DARK_WEB_FLAG}""",
+}
+
+
 def _ct(source: str) -> str:
     return f"ct AS ({_clean_transactions(source)})"
 
@@ -246,6 +272,8 @@ def reference_sql(name: str) -> str | None:
         return f"WITH cc AS ({_sql_file('clean_cards')}) {ON_CLEAN_CARDS[name]}"
     if name in ON_CLEAN_TRANSACTIONS:
         return f"WITH {_ct('transaction_data')} {ON_CLEAN_TRANSACTIONS[name]}"
+    if name in ON_EVENT_TIMES:
+        return f"WITH et AS ({_sql_file('event_times').replace('{transactions}', 'transaction_data')}) " + ON_EVENT_TIMES[name]
     if name == "daily_wide_table":
         return _wide_by_user()
     if name == "user_card_join":
@@ -262,5 +290,5 @@ def reference_sql(name: str) -> str | None:
 def reference_names() -> list[str]:
     names = list(ON_WIDE) + list(ON_CLEAN_USERS) + list(ON_CLEAN_CARDS) + list(ON_CLEAN_TRANSACTIONS)
     names += ["daily_wide_table", "user_card_join", "streaming_warehouse_append"]
-    names += list(ON_RAW)
+    names += list(ON_RAW) + list(ON_EVENT_TIMES)
     return names

@@ -20,7 +20,7 @@ from cardlake.functions.parsing import avg_money, money_decimal, parse_amount, r
 from cardlake.operators.clean import clean_transactions
 from cardlake.rules import AS_WRITTEN, Rules
 
-# The reference report's threshold for "high spenders" (all-time spend).
+# All-time spend above which a user counts as a high spender.
 HIGH_SPENDER_THRESHOLD = 10377865.02
 # The report window of the daily counts and the month of the openings report.
 DAILY_COUNT_WINDOW = (_dt.date(2019, 10, 12), _dt.date(2019, 10, 25))

@@ -12,7 +12,7 @@ if ROOT not in sys.path:
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_DIR, "sf0.01")
 TINY = os.path.join(DATA_DIR, "sf0.001")
-ODD = os.path.join(os.path.dirname(DATA_DIR.rstrip("/")), "odd")
+ODD = os.path.join(DATA_DIR, "odd")
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", os.path.join(work, "catalog"))
         .getOrCreate()
     )
     session.conf.set("cardlake.work.dir", work)
