@@ -20,6 +20,8 @@ PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 PLAIN_INTEGER = r"^[+-]?\d+$"
 # Event times: yyyy-MM-dd HH:mm:ss, with 'T' accepted in place of the space.
 EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+# Positions (1-based start, width) of year, month, day, hour, minute and second in an event time.
+EVENT_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 # Month-year values after '/' has become '-': two month digits, four year digits.
 MONTH_YEAR = r"^(0[1-9]|1[0-2])-(\d{4})$"
 # Lenient month-year, one or two month digits (the corrected rule set).
@@ -128,11 +130,12 @@ def parse_event_time(text: Column | str) -> Column:
     Accepts ``yyyy-MM-dd HH:mm:ss`` with a space or ``T``. Other layouts,
     impossible dates such as 2016-02-30 and out-of-range clock fields give
     NULL. The value carries no time zone, so date parts and hours do not move
-    with the session time zone or daylight saving.
+    with the session time zone or daylight saving. Once the layout matches,
+    every field sits at a fixed position, so fields are cut by position.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, EVENT_TIME, i).try_cast("int") for i in range(1, 7)]
-    ok = t.rlike(EVENT_TIME) & part[3].between(0, 23) & part[4].between(0, 59) & part[5].between(0, 59)
+    part = [F.substring(t, pos, width).try_cast("int") for pos, width in EVENT_FIELDS]
+    ok = t.rlike(EVENT_TIME) & (part[3] <= 23) & (part[4] <= 59) & (part[5] <= 59)
     return F.when(ok, F.try_make_timestamp_ntz(*part))
 
 
@@ -152,7 +155,11 @@ def whole_years(start: Column | str, as_of: Column | _dt.date) -> Column:
 def clock_text(ts: Column | str) -> Column:
     """``HH:mm:ss`` of a timestamp, built from its fields so no time zone applies."""
     t = _col(ts)
-    return F.when(t.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(two(F.hour(t)), F.lit(":"), two(F.minute(t)), F.lit(":"), two(F.second(t)))
 
 
 def zip_text(zip_code: Column | str, pad: bool = False) -> Column:
