@@ -121,6 +121,24 @@ ON_WIDE = {
         WHERE acct_open_date IS NOT NULL AND transaction_date IS NOT NULL AND transaction_date < acct_open_date
         GROUP BY 1, 2""",
     "warehouse_partitioned_by_month": "SELECT year, month, count(*) AS rows FROM wide GROUP BY 1, 2",
+    "hourly_activity_profile": """SELECT CAST(substr(hour_of_day, 1, 2) AS INTEGER) AS hour, count(*) AS transactions,
+        CAST(round(sum(CAST(amount AS DECIMAL(38, 6))) / count(amount), 2) AS DOUBLE) AS avg_amount
+        FROM wide GROUP BY 1""",
+    "category_share_by_year": """
+        SELECT year, category, CAST(round(s, 2) AS DOUBLE) AS revenue,
+               CAST(round(CAST(CAST(CAST(s AS DOUBLE) / nullif(CAST(sum(s) OVER (PARTITION BY year) AS DOUBLE), 0)
+                    AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS revenue_share
+        FROM (SELECT year, category, sum(CAST(amount AS DECIMAL(38, 6))) AS s FROM wide
+              WHERE year IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2) x""",
+    "credit_limit_utilization": """
+        SELECT card_id, month_start, CAST(round(s, 2) AS DOUBLE) AS spend, credit_limit,
+               CAST(round(CAST(CAST(CAST(s AS DOUBLE) / credit_limit AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE)
+               AS utilization,
+               s > CAST(credit_limit AS DECIMAL(38, 6)) AS over_limit
+        FROM (SELECT card_id, date_trunc('month', transaction_date)::DATE AS month_start,
+                     sum(CAST(amount AS DECIMAL(38, 6))) AS s, max(credit_limit) AS credit_limit
+              FROM wide WHERE transaction_date IS NOT NULL AND amount IS NOT NULL AND credit_limit > 0
+              GROUP BY 1, 2) x""",
     "wide_table_by_card": "SELECT * FROM wide",
     "warehouse_rerun": "SELECT * FROM wide",
     "column_null_profile": " UNION ALL ".join(
@@ -258,6 +276,75 @@ ON_EVENT_TIMES = {
 }
 
 
+ON_EVENT_TIMES["newly_exposed_cards"] = f"""
+    , n AS (SELECT id, client_id, {DARK_WEB_FLAG.replace("c.", "")} AS f FROM card_data_next),
+         o AS (SELECT id, {DARK_WEB_FLAG.replace("c.", "")} AS f FROM card_data),
+         x AS (SELECT n.id AS card_id, n.client_id FROM n LEFT JOIN o ON o.id = n.id
+               WHERE n.f AND NOT coalesce(o.f, FALSE)),
+         r AS (SELECT card_id, count(*) AS k FROM et
+               WHERE ts >= TIMESTAMP '2019-10-02 00:00:00' AND ts < TIMESTAMP '2019-11-01 00:00:00' GROUP BY 1)
+    SELECT x.card_id, x.client_id, coalesce(r.k, 0) AS recent_transactions FROM x LEFT JOIN r ON r.card_id = x.card_id"""
+ON_EVENT_TIMES["late_arrival_report"] = """
+    SELECT CAST(ts AS DATE) AS event_date, count(*) AS late_rows, count(DISTINCT id) AS distinct_ids
+    FROM et WHERE ts < TIMESTAMP '2019-11-01 00:00:00' GROUP BY 1"""
+ON_EVENT_TIMES["transaction_quarantine"] = f"""
+    SELECT id, date, client_id, card_id, amount, use_chip, merchant_id, merchant_city, merchant_state, zip, mcc,
+           errors, reason FROM (
+        SELECT t.*, CASE WHEN t.ts IS NULL THEN 'bad_date'
+                         WHEN ({AMOUNT.replace("amount", "t.amount")}) IS NULL THEN 'bad_amount'
+                         WHEN NOT EXISTS (SELECT 1 FROM user_data u WHERE u.id = t.client_id) THEN 'unknown_user'
+                         WHEN c.id IS NULL THEN 'unknown_card'
+                         WHEN c.client_id IS DISTINCT FROM t.client_id OR t.client_id IS NULL
+                         THEN 'card_owner_mismatch' END AS reason
+        FROM et t LEFT JOIN card_data c ON c.id = t.card_id) q
+    WHERE reason IS NOT NULL"""
+
+USER_COLUMNS = ("id", "current_age", "retirement_age", "birth_year", "birth_month", "gender", "address", "latitude",
+                "longitude", "per_capita_income", "yearly_income", "total_debt", "credit_score", "num_credit_cards")
+CARD_COLUMNS = ("id", "client_id", "card_brand", "card_type", "card_number", "expires", "cvv", "has_chip",
+                "num_cards_issued", "credit_limit", "acct_open_date", "year_pin_last_changed", "card_on_dark_web")
+
+
+def _diff(old: str, new: str, columns, key_alias: str) -> str:
+    cols = sorted(c for c in columns if c != "id")
+    checks = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in cols)
+    return f"""
+        SELECT coalesce(o.id, n.id) AS {key_alias},
+               CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+               CASE WHEN o.id IS NULL OR n.id IS NULL THEN []::VARCHAR[]
+                    ELSE list_sort(list_filter([{checks}], lambda x: x IS NOT NULL)) END AS changed_columns
+        FROM {old} o FULL JOIN {new} n ON o.id = n.id
+        WHERE o.id IS NULL OR n.id IS NULL OR len(list_filter([{checks}], lambda x: x IS NOT NULL)) > 0"""
+
+
+def _history(old: str, new: str, columns) -> str:
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in columns)
+    o_cols = ", ".join(f"o.{c}" for c in columns)
+    n_cols = ", ".join(f"n.{c}" for c in columns)
+    d0, d1 = "DATE '2019-11-01'", "DATE '2019-11-02'"
+    return f"""
+        SELECT {o_cols}, {d0} AS valid_from,
+               CASE WHEN n.id IS NOT NULL AND {same} THEN NULL ELSE {d1} END AS valid_to,
+               n.id IS NOT NULL AND {same} AS is_current
+        FROM {old} o LEFT JOIN {new} n ON o.id = n.id
+        UNION ALL
+        SELECT {n_cols}, {d1}, NULL, TRUE FROM {new} n LEFT JOIN {old} o ON o.id = n.id
+        WHERE o.id IS NULL OR NOT ({same})"""
+
+
+ON_RAW["user_snapshot_diff"] = _diff("user_data", "user_data_next", USER_COLUMNS, "user_id")
+ON_RAW["card_snapshot_diff"] = _diff("card_data", "card_data_next", CARD_COLUMNS, "card_id")
+ON_RAW["user_history_versions"] = _history("user_data", "user_data_next", USER_COLUMNS)
+ON_RAW["card_history_versions"] = _history("card_data", "card_data_next", CARD_COLUMNS)
+ON_RAW["user_join_inflation"] = f"""
+    WITH uc AS (SELECT user_id, count(*) AS cards FROM ({_sql_file('clean_users')}) u
+                JOIN card_data c ON c.client_id = u.user_id GROUP BY 1),
+         tx AS (SELECT client_id, count(*) AS n FROM transaction_data GROUP BY 1),
+         w AS (SELECT user_id, count(*) AS k FROM ({WIDE_BY_CARD}) wide GROUP BY 1)
+    SELECT uc.user_id, uc.cards, uc.cards * tx.n AS user_join_rows, coalesce(w.k, 0) AS card_join_rows
+    FROM uc JOIN tx ON tx.client_id = uc.user_id LEFT JOIN w ON w.user_id = uc.user_id"""
+
+
 def _ct(source: str) -> str:
     return f"ct AS ({_clean_transactions(source)})"
 
@@ -273,7 +360,8 @@ def reference_sql(name: str) -> str | None:
     if name in ON_CLEAN_TRANSACTIONS:
         return f"WITH {_ct('transaction_data')} {ON_CLEAN_TRANSACTIONS[name]}"
     if name in ON_EVENT_TIMES:
-        return f"WITH et AS ({_sql_file('event_times').replace('{transactions}', 'transaction_data')}) " + ON_EVENT_TIMES[name]
+        source = "transaction_data_new" if name == "late_arrival_report" else "transaction_data"
+        return f"WITH et AS ({_sql_file('event_times').replace('{transactions}', source)}) " + ON_EVENT_TIMES[name]
     if name == "daily_wide_table":
         return _wide_by_user()
     if name == "user_card_join":

@@ -23,28 +23,33 @@ def table_path(source_dir: str, name: str) -> str:
 REBALANCE_BYTES = 8 * 1024 * 1024
 
 
-def rebalance_scan(df: DataFrame, min_bytes: int = REBALANCE_BYTES) -> DataFrame:
+def rebalance_scan(df: DataFrame, key: str | None = None, min_bytes: int = REBALANCE_BYTES) -> DataFrame:
     """Spread a scan whose files yield fewer tasks than the session has cores.
 
     Parquet splits only at row-group boundaries, so a large file written as a
     single row group scans in one task and everything before the first
-    shuffle runs single-threaded. Such a scan gets one round-robin exchange
-    to the default parallelism. Scans that already split into enough tasks
-    (any large table stored as many files or row groups) are left alone, as
-    are small tables, where the exchange would cost more than it saves.
+    shuffle runs single-threaded. Such a scan gets one exchange to the
+    default parallelism: hashed on ``key`` when given (the row id, so a later
+    whole-row de-duplication or per-id count reuses the partitioning instead
+    of shuffling again), else round-robin. Scans that already split into
+    enough tasks (any large table stored as many files or row groups) are
+    left alone, as are small tables, where the exchange costs more than it saves.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df._jdf.rdd().getNumPartitions() >= target:
         return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(target) if size >= min_bytes else df
+    if size < min_bytes:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``source_dir``, conformed to its raw schema when one is declared."""
-    df = rebalance_scan(spark.read.parquet(table_path(source_dir, name)))
     schema = RAW_SCHEMAS.get(name)
+    raw = spark.read.parquet(table_path(source_dir, name))
+    df = rebalance_scan(raw, "id" if "id" in raw.columns else None)
     return conform(df, schema) if schema is not None else df
 
 

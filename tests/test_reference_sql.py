@@ -8,13 +8,13 @@ from cardlake.operators.reference_sql import reference_names, reference_sql
 from compare import as_multiset, duck
 from conftest import ODD, SMALL
 
-# The streaming entry point lands files first; its batch equivalent is compared here.
+# Streaming queries and the restart land or stage files first; their own tests compare them.
 BATCH_EQUIVALENT = {"streaming_daily_counts", "streaming_merchant_daily_revenue", "streaming_warehouse_append",
                     "warehouse_rerun"}
 
 
 def _spark_result(spark, name, source):
-    if name in BATCH_EQUIVALENT:
+    if name in BATCH_EQUIVALENT or name.startswith("streaming_"):
         pytest.skip("covered by the streaming and restart tests")
     return getattr(catalog, name)(spark, source)
 
