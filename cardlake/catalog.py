@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, models, quality, reports
 from cardlake.operators import snapshots
 from cardlake.plans import daily, history, store
-from cardlake.rules import AS_WRITTEN
+from cardlake.rules import AS_WRITTEN, CORRECTED
 from cardlake.schemas import RAW_SCHEMAS, TRANSACTION_COLUMNS
 from cardlake.session import run_folder
 from cardlake.sources import csv_lines, files, jdbc, ranges
@@ -507,3 +507,17 @@ def csv_transaction_load(spark: SparkSession, source_dir: str) -> DataFrame:
     files.write_date_partition(csv_lines.quarantined_lines(parsed), os.path.join(root, "quarantine"), RUN_DATE)
     files.write_date_partition(csv_lines.valid_records(parsed), os.path.join(root, "transactions"), RUN_DATE)
     return files.read_date_partition(spark, os.path.join(root, "transactions"), RUN_DATE)
+
+
+# ---------------------------------------------------------------- the corrected rule set
+
+
+def corrected_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The card-level wide table under the corrected rules (signed refunds, comma money, one-digit months)."""
+    users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
+    return joins.wide_table_by_card(users, cards, txns, CORRECTED.at(RUN_DATE))
+
+
+def signed_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue per category group with refunds subtracted (amounts keep their sign)."""
+    return reports.category_yearly_revenue(corrected_wide_table(spark, source_dir))

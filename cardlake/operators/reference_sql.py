@@ -345,6 +345,27 @@ ON_RAW["user_join_inflation"] = f"""
     FROM uc JOIN tx ON tx.client_id = uc.user_id LEFT JOIN w ON w.user_id = uc.user_id"""
 
 
+def _next_day_wide() -> str:
+    """The card-level wide table of the next run date: next snapshots, both days' distinct transactions."""
+    both = "(SELECT * FROM transaction_data UNION SELECT * FROM transaction_data_new)"
+    return (_wide_by_card(both)
+            .replace("FROM user_data\n", "FROM user_data_next\n").replace("FROM card_data\n", "FROM card_data_next\n"))
+
+
+ON_RAW["warehouse_backfill"] = f"""
+    SELECT DATE '2019-11-01' AS run_date, count(*) AS wide_rows, {MONEY} AS amount_total FROM ({WIDE_BY_CARD}) a
+    UNION ALL
+    SELECT DATE '2019-11-02', count(*), {MONEY} FROM ({_next_day_wide()}) b"""
+ON_RAW["snapshot_ingest"] = """
+    SELECT 'user_data' AS table_name, DATE '2019-11-01' AS snapshot_date, count(*) AS row_count FROM user_data
+    UNION ALL SELECT 'card_data', DATE '2019-11-01', count(*) FROM card_data
+    UNION ALL SELECT 'transaction_data', DATE '2019-11-01', count(*) FROM transaction_data"""
+ON_RAW["publish_extract"] = f"""
+    SELECT d.destination, n.k AS row_count, TRUE AS matches
+    FROM (SELECT count(*) AS k FROM ({WIDE_BY_CARD}) w) n,
+         (SELECT unnest(['csv', 'orc', 'database']) AS destination) d"""
+
+
 def _ct(source: str) -> str:
     return f"ct AS ({_clean_transactions(source)})"
 

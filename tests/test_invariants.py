@@ -81,3 +81,17 @@ def test_compat_join_multiplies_by_cards(spark):
     by_card = joins.wide_table_by_card(users, cards, txns)
     assert by_user.count() == 6 and by_user.agg(F.sum("amount")).first()[0] == 60.0
     assert by_card.count() == 2 and by_card.agg(F.sum("amount")).first()[0] == 20.0
+
+
+def test_corrected_rules_keep_refund_signs(spark):
+    corrected = catalog.corrected_wide_table(spark, SMALL)
+    as_written = catalog._wide(spark, SMALL)
+    assert corrected.count() == as_written.count()
+    raw_minus = as_written.filter(F.col("Transaction_id").isNotNull()).join(
+        spark.read.parquet(f"{SMALL}/transaction_data.parquet").filter(F.col("amount").contains("-"))
+        .select(F.col("id").alias("Transaction_id")).distinct(), "Transaction_id", "left_semi")
+    negative = corrected.filter(F.col("amount") < 0).select("Transaction_id").distinct()
+    assert negative.count() == raw_minus.select("Transaction_id").distinct().count() > 0
+    signed = {(r[0], r[1]): r[2] for r in catalog.signed_category_revenue(spark, SMALL).collect()}
+    unsigned = {(r[0], r[1]): r[2] for r in catalog.category_yearly_revenue(spark, SMALL).collect()}
+    assert all(signed[k] is None or unsigned[k] is None or signed[k] <= unsigned[k] for k in signed)

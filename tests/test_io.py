@@ -111,3 +111,39 @@ def test_quarantine_and_csv_load_split(spark):
     lines = read_table(spark, SMALL, "transaction_csv")
     good = catalog.csv_transaction_load(spark, SMALL)
     assert good.count() <= lines.count()
+
+
+def _brute_force_csv(lines):
+    """Parse lines with Python's csv module and the same validity rules, one line at a time."""
+    import csv
+    import re
+
+    ints = {"client_id", "card_id", "merchant_id", "mcc"}
+    out = []
+    for _, _, line in sorted(lines):
+        if line == HEADER or line.strip() == "":
+            continue
+        fields = next(csv.reader([line]))
+        if len(fields) != 12:
+            continue
+        rec = dict(zip(csv_lines.COLUMNS, [f if f != "" else None for f in fields]))
+        if rec["id"] is None or not re.fullmatch(r"[+-]?\d+", rec["id"]):
+            continue
+        if any(rec[c] is not None and not re.fullmatch(r"[+-]?\d+", rec[c]) for c in ints):
+            continue
+        if rec["zip"] is not None and not re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*", rec["zip"]):
+            continue
+        typed = tuple(
+            int(rec[c]) if c in ints | {"id"} and rec[c] is not None else
+            float(rec[c]) if c == "zip" and rec[c] is not None else rec[c]
+            for c in csv_lines.COLUMNS
+        )
+        out.append(typed)
+    return sorted(out, key=lambda r: tuple(str(x) for x in r))
+
+
+def test_csv_load_matches_python_csv_parsing(spark):
+    lines = [tuple(r) for r in read_table(spark, SMALL, "transaction_csv").collect()]
+    got = sorted((tuple(r) for r in catalog.csv_transaction_load(spark, SMALL).collect()),
+                 key=lambda r: tuple(str(x) for x in r))
+    assert got == _brute_force_csv(lines)
