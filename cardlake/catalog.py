@@ -512,12 +512,23 @@ def csv_transaction_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the corrected rule set
 
 
-def corrected_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The card-level wide table under the corrected rules (signed refunds, comma money, one-digit months)."""
+def _corrected_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     users, cards, txns = read_tables(spark, source_dir, "user_data", "card_data", "transaction_data")
     return joins.wide_table_by_card(users, cards, txns, CORRECTED.at(RUN_DATE))
 
 
+def corrected_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The card-level wide table under the corrected rules, ready for BI.
+
+    Refunds keep their sign, money with thousands separators and one-digit
+    months parse, error matching ignores case, ZIP codes are padded and both
+    coordinates are range-checked; the hour is an integer (the clock text is
+    kept as ``time_of_day``), card numbers are cut to their last four digits
+    and the CVV is dropped.
+    """
+    return clean.mask_card_details(clean.integer_hour(_corrected_wide(spark, source_dir)))
+
+
 def signed_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue per category group with refunds subtracted (amounts keep their sign)."""
-    return reports.category_yearly_revenue(corrected_wide_table(spark, source_dir))
+    return reports.category_yearly_revenue(_corrected_wide(spark, source_dir))

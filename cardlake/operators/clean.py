@@ -137,3 +137,18 @@ def clean_transactions(transactions: DataFrame, rules: Rules = AS_WRITTEN) -> Da
         F.to_date(ts).alias("transaction_date"),
         cat.mcc_category("mcc").alias("category"),
     )
+
+
+def integer_hour(transactions: DataFrame) -> DataFrame:
+    """``hour_of_day`` as the integer hour (0-23), with the ``HH:mm:ss`` text kept as ``time_of_day``."""
+    return transactions.withColumns({
+        "time_of_day": F.col("hour_of_day"),
+        "hour_of_day": F.substring("hour_of_day", 1, 2).try_cast("int"),
+    })
+
+
+def mask_card_details(wide: DataFrame) -> DataFrame:
+    """A table safe to hand to BI: the card number reduced to its last four digits, the CVV dropped."""
+    last4 = F.when(F.col("card_number").isNotNull(), F.lpad((F.abs(F.col("card_number")) % 10000).cast("string"), 4, "0"))
+    cols = [c for c in wide.columns if c != "cvv"]
+    return wide.select(*[last4.alias("card_last4") if c == "card_number" else F.col(c) for c in cols])

@@ -84,8 +84,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types.
 
     Fails when a column is missing; widening casts (int ids to bigint) are
-    applied, so sources that store narrower types still conform.
+    applied, so sources that store narrower types still conform. A source that
+    already has exactly the schema is returned as it is.
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"source lacks columns {missing}")

@@ -37,10 +37,8 @@ def rebalance_scan(df: DataFrame, key: str | None = None, min_bytes: int = REBAL
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= target:
-        return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < min_bytes:
+    if size < min_bytes or df._jdf.rdd().getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
 

@@ -124,3 +124,16 @@ def test_clean_users_ratio_and_latitude(ansi_spark):
     assert out[0] == (1, 89.9, 181.0, 1.01, dt.date(1980, 2, 1), 40)
     assert out[1] == (2, None, -10.0, None, None, None)
     assert out[2][1] is None
+
+
+def test_integer_hour_and_card_masking(spark):
+    from cardlake.operators.clean import integer_hour, mask_card_details
+
+    # Made-up card numbers, not real ones.
+    df = spark.createDataFrame([("07:05:00", 1000000000001234, 123), (None, None, None), ("23:59:59", 100000000000007, 9)],
+                               "hour_of_day string, card_number bigint, cvv int")
+    hours = rows(integer_hour(df), "hour_of_day", "time_of_day")
+    assert hours == [(7, "07:05:00"), (None, None), (23, "23:59:59")]
+    masked = mask_card_details(df)
+    assert masked.columns == ["hour_of_day", "card_last4"]
+    assert [r[0] for r in masked.select("card_last4").collect()] == ["1234", None, "0007"]
