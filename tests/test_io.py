@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake import catalog
-from cardlake.plans import daily
 from cardlake.sources import csv_lines, files, ranges
 from cardlake.sources.tables import read_table
 
