@@ -75,6 +75,8 @@ ON_WIDE = {
     "report_single_file_export": f"SELECT category, year, {MONEY} AS Total_revenue FROM wide GROUP BY 1, 2",
     "high_spenders": f"""SELECT * FROM (SELECT user_id, {MONEY} AS Highest_transaction FROM wide GROUP BY 1) s
         WHERE Highest_transaction > 10377865.02""",
+    "top_merchants_by_revenue": f"""SELECT merchant_id, {MONEY} AS Total_revenue FROM wide GROUP BY 1
+        ORDER BY Total_revenue DESC NULLS LAST, merchant_id LIMIT 20""",
     "state_revenue": f"""SELECT merchant_state, {MONEY} AS total_revenue, count(*) AS transaction_count
         FROM wide GROUP BY 1""",
     "credit_band_spend": f"""SELECT credit_score_indicator, year, count(DISTINCT user_id) AS users,
