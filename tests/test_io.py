@@ -146,3 +146,31 @@ def test_csv_load_matches_python_csv_parsing(spark):
     got = sorted((tuple(r) for r in catalog.csv_transaction_load(spark, SMALL).collect()),
                  key=lambda r: tuple(str(x) for x in r))
     assert got == _brute_force_csv(lines)
+
+
+def test_ingest_stops_at_first_failure_and_keeps_earlier_snapshots(spark, tmp_path):
+    from cardlake.sources import jdbc
+
+    day = dt.date(2019, 11, 1)
+    calls = []
+
+    def failing():
+        calls.append("card_data")
+        raise RuntimeError("source unavailable")
+
+    def later():
+        calls.append("transaction_data")
+        return read_table(spark, SMALL, "transaction_data")
+
+    readers = [("user_data", lambda: read_table(spark, SMALL, "user_data")), ("card_data", failing),
+               ("transaction_data", later)]
+    lake = str(tmp_path / "lake")
+    with pytest.raises(RuntimeError):
+        jdbc.ingest_tables(spark, readers, lake, day)
+    assert calls == ["card_data"]
+    kept = files.read_snapshot(spark, lake, "user_data", day)
+    assert kept.count() == read_table(spark, SMALL, "user_data").count()
+    assert not os.path.exists(os.path.join(lake, "transaction_data"))
+    # A rerun of the same date replaces the snapshot and gives the same rows.
+    jdbc.ingest_tables(spark, readers[:1], lake, day)
+    assert files.read_snapshot(spark, lake, "user_data", day).exceptAll(read_table(spark, SMALL, "user_data")).count() == 0
