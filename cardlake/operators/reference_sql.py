@@ -368,6 +368,20 @@ ON_RAW["publish_extract"] = f"""
          (SELECT unnest(['csv', 'orc', 'database']) AS destination) d"""
 
 
+ON_RAW["signed_category_revenue"] = f"""
+    WITH et AS ({_sql_file('event_times').replace('{transactions}', '(SELECT DISTINCT * FROM transaction_data)')})
+    SELECT category, year, CAST(round(sum(CAST(signed AS DECIMAL(38, 6))), 2) AS DOUBLE) AS Total_revenue FROM (
+        SELECT CASE WHEN t.mcc BETWEEN 5400 AND 5499 THEN 'Retail' WHEN t.mcc BETWEEN 5812 AND 5814 THEN 'Food'
+                    WHEN t.mcc BETWEEN 3000 AND 3299 THEN 'Travel' WHEN t.mcc BETWEEN 4814 AND 4899 THEN 'Telecom'
+                    ELSE 'Other' END AS category,
+               CAST(year(t.ts) AS INTEGER) AS year,
+               CASE WHEN contains(t.amount, '-') THEN -({AMOUNT.replace("amount", "t.amount")})
+                    ELSE {AMOUNT.replace("amount", "t.amount")} END AS signed
+        FROM et t JOIN card_data c ON t.card_id = c.id
+        JOIN user_data u ON u.id = c.client_id AND t.client_id = u.id) x
+    GROUP BY 1, 2"""
+
+
 def _ct(source: str) -> str:
     return f"ct AS ({_clean_transactions(source)})"
 
