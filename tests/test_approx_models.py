@@ -94,3 +94,19 @@ def test_anomaly_scores_one_per_wide_row(spark):
     scores = catalog.transaction_anomaly_scores(spark, SMALL)
     assert scores.count() == catalog._wide(spark, SMALL).count()
     assert scores.filter((F.col("anomaly_score") < 0) | (F.col("anomaly_score") > 1)).count() == 0
+
+
+def test_forecast_holds_up_on_held_out_months(spark):
+    from cardlake.operators import models
+
+    wide = catalog._wide(spark, SMALL)
+    history = wide.filter(F.col("transaction_date") < "2019-07-01")
+    forecast = {(r[0], r[1]): r[2] for r in models.category_revenue_forecast(history).collect()}
+    actual = {(r[0], r[1]): r[2] for r in models.monthly_category_revenue(wide).collect()}
+    trailing = {r[0]: r[1] for r in models.monthly_category_revenue(history)
+                .filter(F.col("month_start") >= "2018-07-01").groupBy("category").agg(F.avg("revenue")).collect()}
+    total = sum(actual.get(k, 0.0) for k in forecast)
+    model_error = sum(abs(v - actual.get(k, 0.0)) for k, v in forecast.items()) / total
+    naive_error = sum(abs(trailing[k[0]] - actual.get(k, 0.0)) for k in forecast) / total
+    assert len(forecast) == 3 * len(trailing)
+    assert model_error <= 1.2 * naive_error and model_error < 0.5
