@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import bpe, decontamination, language_id, secret_scan, simhash
+from cardlake.llm import bpe, decontamination, language_id, language_model, secret_scan, simhash, toxicity
 from cardlake.llm.tables import fold, read_text_table
 
 
@@ -69,3 +69,24 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
     """Each document's SimHash fingerprint in hexadecimal and the smallest id among its near copies."""
     found = simhash.near_duplicates(read_text_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from two thirds of the labelled ones; the rest is held out."""
+    docs = read_text_table(spark, source_dir, "documents")
+    labels = read_text_table(spark, source_dir, "labels").select("doc_id", "toxic")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.ToxicityModel(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of each document by a language model learned from nine tenths; the rest is held out."""
+    docs = read_text_table(spark, source_dir, "documents")
+    scores = language_model.score_texts(docs, "doc_id", "text", fold(F.col("doc_id"), 10) == 0)
+    return scores.withColumn("held_out", fold(F.col("doc_id"), 10) == 0)
