@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import bpe, decontamination, language_id, language_model, secret_scan, simhash, toxicity
-from cardlake.llm.tables import fold, read_text_table
+from cardlake.llm import bpe, decontamination, language_id, language_model, quality_rules, secret_scan, simhash, token_counts, toxicity
+from cardlake.llm.tables import fold, read_text_table, settle
+from cardlake.session import run_folder
 
 
 def _listed(findings: Column) -> Column:
@@ -90,3 +91,31 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_text_table(spark, source_dir, "documents")
     scores = language_model.score_texts(docs, "doc_id", "text", fold(F.col("doc_id"), 10) == 0)
     return scores.withColumn("held_out", fold(F.col("doc_id"), 10) == 0)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is kept: by fixed limits first, then by rules learned from labels."""
+    stats = settle(quality_rules.text_statistics(read_text_table(spark, source_dir, "documents")), "quality-rules")
+    labels = read_text_table(spark, source_dir, "labels").select("doc_id", "quality")
+    rule = quality_rules.decide(quality_rules.learn_rules(stats.join(labels, "doc_id")))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return stats.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (rule == 0)).alias("kept"), rule.alias("rule"),
+    )
+
+
+def token_totals(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer.
+
+    One batch inserts all documents, a second one deletes those that labels mark as toxic; both sides are reported.
+    """
+    path = vocabulary or bpe.vocabulary_path()
+    codec, version = bpe.BpeColumns(spark, path), path.rsplit("/", 1)[-1]
+    docs = read_text_table(spark, source_dir, "documents")
+    counted = settle(docs.select("doc_id", "source", "lang", F.size(codec.encode(F.col("text"))).alias("n")), "token-counts")
+    toxic = read_text_table(spark, source_dir, "labels").filter("toxic = 1").select("doc_id")
+    totals = token_counts.TokenTotals(spark, run_folder(spark, "token-counts"))
+    totals.commit("all documents", token_counts.changes(counted, version, after=F.col("n")))
+    totals.commit("without toxic ones", token_counts.changes(counted.join(toxic, "doc_id", "left_semi"), version, before=F.col("n")))
+    return totals.totals()
