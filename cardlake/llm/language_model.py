@@ -153,6 +153,15 @@ class _Estimates:
         self.bucket = np.where(context > 0, np.log2(np.maximum(context, 1)).astype(np.int64) + 1, 0).clip(0, BUCKETS - 1)
 
 
+def _total_counts(blocks: DataFrame, shards: int) -> DataFrame:
+    """For each block and shard the training totals of the keys that the block needs, in shared storage."""
+    asked = blocks.select("block", "role", "tokens", "words").mapInArrow(
+        lambda batches: _ask(batches, shards), "shard int, block long, n_words long, keys array<long>, own array<int>"
+    )
+    answers = asked.groupBy("shard").applyInArrow(_answer, "block long, shard int, vocabulary long, totals array<long>")
+    return settle(answers, "language-model")
+
+
 def learn_weights(ratios: np.ndarray, steps: int = 200) -> np.ndarray:
     """Each bucket's weight of the pair estimate, by expectation-maximisation.
 
@@ -185,11 +194,9 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
 
     size = blocks.agg(F.sum("n").alias("n"), F.sum(F.when(F.col("role") != SCORED, F.col("n"))).alias("trained")).first()
     shards, trained = 1 + (size["n"] or 0) // SHARD_KEYS, size["trained"] or 0
-    asked = blocks.select("block", "role", "tokens", "words").mapInArrow(
-        lambda batches: _ask(batches, shards), "shard int, block long, n_words long, keys array<long>, own array<int>"
-    )
-    answers = asked.groupBy("shard").applyInArrow(_answer, "block long, shard int, vocabulary long, totals array<long>")
-    answers = settle(answers, "language-model")
+    answers = _total_counts(blocks, shards)
+    # The questions are the largest shuffle; with its frame forgotten, the driver's next collection removes its files.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
 
     def ratios(block: pa.Table, replies: pa.Table) -> pa.Table:
