@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,7 +63,8 @@ class ForcedBoundaryCodec:
         self.fragment = fragment
         self.cuts = self.certain_cuts(ids)
         self.merges = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
-        self.token_bytes = {i: token for token, i in (ids | self.special).items()}
+        tokens = {i: token for token, i in (ids | self.special).items()}
+        self.tokens = pa.array([tokens.get(i, b"") for i in range(1 + max(tokens))], pa.binary())
 
     @staticmethod
     def certain_cuts(tokens: Iterable[bytes]) -> np.ndarray:
@@ -106,8 +108,18 @@ class ForcedBoundaryCodec:
         fragments = (text[i:j].decode("utf-8", "replace") for i, j in zip([0, *ends], [*ends, len(text)]))
         return b"".join(array("i", self.merges.encode_ordinary(f)).tobytes() for f in fragments)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; all bytes are gathered at once and then cut into texts."""
+        taken = self.tokens.take(ids.flatten())
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        ends = np.r_[0, np.cumsum(pc.binary_length(taken).to_numpy())][bounds].astype(np.int32)
+        data = taken.buffers()[2] if len(taken) else None
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+        texts = pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.binary()))
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # some list of ids is no whole text
+            return pa.array([t.decode("utf-8", "replace") if t is not None else None for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -129,8 +141,7 @@ class BpeColumns:
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
         def decode(ids: pa.Array) -> pa.Array:
-            codec = _codec(definition.value)
-            return pa.array([codec.decode(x.values.to_pylist()) if x.is_valid else None for x in ids], pa.string())
+            return _codec(definition.value).decode(ids)
 
         # Declared non-deterministic so that Spark never repeats it when the ids are used in several places.
         self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
