@@ -81,6 +81,11 @@ def top_spender_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_spender_per_year(_wide(spark, source_dir))
 
 
+def top_spenders_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten users with the highest total spend in each year, in order."""
+    return reports.top_spenders_per_year(_wide(spark, source_dir))
+
+
 def monthly_transaction_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction count per month of the raw date, newest first."""
     return reports.monthly_transaction_count(_wide(spark, source_dir))
@@ -132,6 +137,11 @@ def channel_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.channel_mix_by_year(_wide(spark, source_dir))
 
 
+def merchant_state_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and spend per merchant state and payment channel."""
+    return reports.merchant_state_channel_mix(_wide(spark, source_dir))
+
+
 def hourly_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and mean amount by hour of day."""
     return reports.hourly_activity_profile(_wide(spark, source_dir))
@@ -248,6 +258,11 @@ def card_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.card_number_check(read_table(spark, source_dir, "card_data"))
 
 
+def amex_card_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each card number labelled by the digit count its brand uses."""
+    return quality.amex_card_number_check(read_table(spark, source_dir, "card_data"))
+
+
 def card_length_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards per card-number length."""
     return quality.card_length_counts(read_table(spark, source_dir, "card_data"))
@@ -313,6 +328,12 @@ def user_join_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots and history
 
 
+def card_version_at_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each transaction with the card version valid on its date."""
+    txns, history = read_tables(spark, source_dir, "transaction_data", "card_data_history")
+    return snapshots.card_version_at_transaction(txns, history, AS_WRITTEN.at(RUN_DATE))
+
+
 def user_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users inserted, deleted or changed between day D and D+1."""
     old, new = read_tables(spark, source_dir, "user_data", "user_data_next")

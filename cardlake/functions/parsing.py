@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optionally surrounded by white space. Exponents, NaN,
 # Infinity, thousands separators and currency words are not plain numbers.
-PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
 # A plain integer, as the CSV loader accepts it for id columns.
-PLAIN_INTEGER = r"^[+-]?\d+$"
+PLAIN_INTEGER = r"^[+-]?\d+\z"
 # Event times: yyyy-MM-dd HH:mm:ss, with 'T' accepted in place of the space.
-EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 # Positions (1-based start, width) of year, month, day, hour, minute and second in an event time.
 EVENT_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 # Month-year values after '/' has become '-': two month digits, four year digits.
-MONTH_YEAR = r"^(0[1-9]|1[0-2])-(\d{4})$"
+MONTH_YEAR = r"^(0[1-9]|1[0-2])-(\d{4})\z"
 # Lenient month-year, one or two month digits (the corrected rule set).
-MONTH_YEAR_LENIENT = r"^(0?[1-9]|1[0-2])-(\d{4})$"
+MONTH_YEAR_LENIENT = r"^(0?[1-9]|1[0-2])-(\d{4})\z"
 
 # Text values that Spark's boolean cast accepts, after trimming and lower-casing.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")

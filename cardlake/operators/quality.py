@@ -51,16 +51,23 @@ def users_missing_coordinates(users: DataFrame) -> DataFrame:
     )
 
 
-def card_number_check(cards_raw: DataFrame, amex_fifteen: bool = False) -> DataFrame:
-    """Label each card number ``valid`` or ``invalid`` by its digit count (no checksum).
+def amex_card_number_check(cards_raw: DataFrame) -> DataFrame:
+    """Label each card number ``valid`` or ``invalid``, expecting 15 digits for Amex and 16 for any other brand."""
+    length = digit_count("card_number")
+    expected = F.when(F.col("card_brand") == "Amex", 15).otherwise(16)
+    return cards_raw.select(
+        F.col("id").alias("card_id"),
+        "card_brand",
+        "card_number",
+        length.alias("length"),
+        F.when(length == expected, "valid").otherwise("invalid").alias("length_validation"),
+    )
 
-    As written only 16 digits is valid; ``amex_fifteen`` also accepts 15-digit
-    Amex numbers.
-    """
+
+def card_number_check(cards_raw: DataFrame) -> DataFrame:
+    """Label each card number ``valid`` or ``invalid``: 16 digits are valid for every brand (no checksum)."""
     length = digit_count("card_number")
     valid = length == 16
-    if amex_fifteen:
-        valid = valid | ((length == 15) & (F.col("card_brand") == "Amex"))
     return cards_raw.select(
         F.col("id").alias("card_id"),
         "card_number",

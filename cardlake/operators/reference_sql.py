@@ -66,6 +66,14 @@ ON_WIDE = {
                                          user_id) AS rn
             FROM (SELECT user_id, year, {MONEY} AS Highest_transaction_amount FROM wide GROUP BY 1, 2) s
         ) r WHERE rn = 1""",
+    "top_spenders_per_year": f"""
+        SELECT user_id, year, total AS Highest_transaction_amount, CAST(place AS INTEGER) AS Rank FROM (
+            SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC NULLS LAST, user_id) AS place
+            FROM (SELECT user_id, year, {MONEY} AS total FROM wide GROUP BY 1, 2) s) r WHERE place <= 10""",
+    "merchant_state_channel_mix": f"""
+        SELECT CASE WHEN upper(trim(merchant_city)) = 'ONLINE' THEN 'ONLINE' ELSE merchant_state END AS merchant_state,
+            CASE WHEN use_card THEN 'swipe' WHEN use_online THEN 'online' ELSE 'other' END AS channel,
+            count(*) AS transactions, {MONEY} AS total_amount FROM wide GROUP BY 1, 2""",
     "monthly_transaction_count": "SELECT substr(date, 1, 7) AS month_year, count(*) AS Count_id FROM wide GROUP BY 1",
     "daily_transaction_count": "SELECT transaction_date, count(*) AS Count_id FROM wide GROUP BY 1",
     "daily_count_between": """SELECT transaction_date, count(*) AS Count_id FROM wide

@@ -65,6 +65,16 @@ def top_spender_per_year(wide: DataFrame) -> DataFrame:
     )
 
 
+def top_spenders_per_year(wide: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the highest total in each year, by year and rank; ties go to the lower user_id.
+
+    Spark keeps the best ``k`` of each year in every task before it brings a year together.
+    """
+    order = Window.partitionBy("year").orderBy(F.desc_nulls_last("Highest_transaction_amount"), "user_id")
+    ranked = user_yearly_spend(wide).withColumn("Rank", F.row_number().over(order))
+    return ranked.filter(F.col("Rank") <= k).orderBy("year", "Rank")
+
+
 def high_spenders(wide: DataFrame, threshold: float = HIGH_SPENDER_THRESHOLD) -> DataFrame:
     """Users whose rounded all-time spend is strictly above ``threshold``, largest first."""
     totals = wide.groupBy("user_id").agg(sum_money("amount").alias("Highest_transaction"))
@@ -216,6 +226,15 @@ def channel_mix_by_year(wide: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.round(F.col("transactions") / year_rows, 4))
 
 
+def merchant_state_channel_mix(wide: DataFrame) -> DataFrame:
+    """Rows and spend per merchant state and payment channel; online merchants are one group of their own."""
+    online = F.upper(F.trim(F.regexp_replace("merchant_city", r"^\s+|\s+$", ""))) == "ONLINE"
+    state = F.when(online, "ONLINE").otherwise(F.col("merchant_state")).alias("merchant_state")
+    return wide.groupBy(state, cat.channel("use_card", "use_online").alias("channel")).agg(
+        F.count(F.lit(1)).alias("transactions"), sum_money("amount").alias("total_amount")
+    )
+
+
 def card_brand_revenue_by_year(wide: DataFrame) -> DataFrame:
     """Rows and spend per card brand group and year."""
     return wide.groupBy("card_brand_category", "year").agg(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cardlake.functions.parsing import PLAIN_INTEGER, PLAIN_NUMBER
 from cardlake.schemas import TRANSACTION_SCHEMA
 
-# A comma with an even number of quotes after it lies outside any quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma, read from left to right; commas between two quotes belong to it, and a last quote
+# without a partner is an ordinary character.
+FIELD = r',((?:[^,"]++|"[^"]*+"|"(?=[^"]*+\z))*+)'
 QUOTED = r'^"(.*)"$'
 COLUMNS = tuple(f.name for f in TRANSACTION_SCHEMA.fields)
 HEADER = ",".join(COLUMNS)
@@ -41,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``is_header`` (the header line, wherever it occurs), ``reason``
     (NULL for a valid record) and the twelve typed transaction columns.
     """
-    raw = F.split(F.col("line"), FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), 1)
     fields = F.transform(raw, _unquote)
     staged = lines.select("file_name", "line_number", "line", fields.alias("__f"))
     f = [F.col("__f")[i] for i in range(len(COLUMNS))]

@@ -3,10 +3,10 @@
 Replacement is always done by Spark's own commit protocol, never by deleting
 folders by hand:
 
-* Date partitions (``<root>/<name>/run_date=<D>/``) are written with dynamic
-  partition overwrite. Output is staged in a hidden folder and moved into
-  place when the job commits, so a run that stops part-way leaves the old
-  partition as it was (or none), never a mix, and other dates are untouched.
+* Date partitions (``<root>/<name>/run_date=<D>/``) are replaced as whole
+  folders, also by an empty frame, and other dates are untouched. A run that
+  stops part-way leaves a date that fails to read, never a mix; running it
+  again replaces the date.
 * Whole folders (extracts) use ``mode("overwrite")``; readers ignore the
   hidden ``_temporary`` folder of an attempt that never committed.
 """
@@ -22,37 +22,30 @@ from pyspark.sql import functions as F
 DATE_COLUMN = "run_date"
 
 
-def write_date_partition(
-    df: DataFrame,
-    root: str,
-    day: _dt.date,
-    date_column: str = DATE_COLUMN,
-    n_files: int | None = None,
-    fmt: str = "parquet",
+def write_partition_folder(
+    df: DataFrame, root: str, column: str, value, n_files: int | None = None, fmt: str = "parquet"
 ) -> None:
-    """Replace the ``day`` partition of the table at ``root`` with ``df``; other days stay.
+    """Replace one partition folder of the table at ``root`` with ``df``, whatever ``df`` holds; other folders stay.
 
-    ``n_files`` fixes the number of files per partition (a round-robin
-    repartition); by default Spark writes one file per task.
+    An empty frame leaves an empty partition with its schema. ``n_files`` fixes the number of files; by default Spark
+    writes one file per task.
     """
-    out = df.withColumn(date_column, F.lit(day))
-    if n_files is not None:
-        out = out.repartition(n_files)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_column)
-        .format(fmt)
-        .save(root)
-    )
+    out = df.repartition(n_files) if n_files is not None else df
+    out.write.mode("overwrite").format(fmt).save(_partition_path(root, column, value))
+
+
+def write_date_partition(
+    df: DataFrame, root: str, day: _dt.date, date_column: str = DATE_COLUMN, n_files: int | None = None, fmt: str = "parquet"
+) -> None:
+    """Replace the ``day`` partition of the table at ``root`` with ``df``; other days stay."""
+    write_partition_folder(df, root, date_column, day, n_files, fmt)
 
 
 def read_date_partition(
     spark: SparkSession, root: str, day: _dt.date, date_column: str = DATE_COLUMN, fmt: str = "parquet"
 ) -> DataFrame:
-    """Rows of one date partition, without the partition column (pruned to that folder)."""
-    df = spark.read.format(fmt).load(root)
-    return df.filter(F.col(date_column) == F.lit(day)).drop(date_column)
+    """Rows of one date partition, without the partition column; a date that was never written is an error."""
+    return read_partition_folder(spark, root, date_column, day, fmt)
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, day: _dt.date) -> int:
@@ -136,6 +129,11 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
     )
 
 
+def _partition_path(root: str, column: str, value) -> str:
+    text = value.isoformat() if isinstance(value, _dt.date) else str(value)
+    return os.path.join(root, f"{column}={text}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -161,8 +159,7 @@ def list_date_partitions(spark: SparkSession, root: str, column: str) -> list[_d
 
 def read_partition_folder(spark: SparkSession, root: str, column: str, value, fmt: str = "parquet") -> DataFrame:
     """Rows of one partition folder, read by its path (without the partition column)."""
-    text = value.isoformat() if isinstance(value, _dt.date) else str(value)
-    return spark.read.format(fmt).load(os.path.join(root, f"{column}={text}"))
+    return spark.read.format(fmt).load(_partition_path(root, column, value))
 
 
 def read_partition_folders(spark: SparkSession, root: str, column: str, values, fmt: str = "parquet") -> DataFrame:

@@ -58,7 +58,7 @@ def read_keyed(spark, root: str) -> DataFrame:
 
 def write_batch_partition(batch: DataFrame, root: str, batch_id: int) -> None:
     """Store a micro-batch's rows as partition ``batch_id`` (replaced on replay)."""
-    files.write_partitioned(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), root, [BATCH_COLUMN])
+    files.write_partition_folder(batch, root, BATCH_COLUMN, batch_id)
 
 
 def read_batches(spark, root: str) -> DataFrame:

@@ -9,12 +9,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SMALL = os.path.join(DATA_DIR, "sf0.01")
-TINY = os.path.join(DATA_DIR, "sf0.001")
-ODD = os.path.join(DATA_DIR, "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="cardlake-tests-")
@@ -39,9 +33,3 @@ def ansi_spark(spark, request):
     spark.conf.set("spark.sql.ansi.enabled", request.param)
     yield spark
     spark.conf.set("spark.sql.ansi.enabled", before)
-
-
-def rows(df, *cols):
-    """Collected rows as tuples, in the given column order."""
-    cols = cols or df.columns
-    return [tuple(r[c] for c in cols) for r in df.collect()]

@@ -10,7 +10,7 @@ from cardlake.functions.parsing import parse_amount, parse_event_time
 from cardlake.operators import reports
 from cardlake.sources.tables import read_table
 
-from conftest import SMALL
+from sample_tables import SMALL
 
 
 def test_distinct_cards_within_five_percent(spark):

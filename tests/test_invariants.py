@@ -6,7 +6,7 @@ from cardlake import catalog
 from cardlake.operators import joins, reports
 from cardlake.sources.tables import read_tables
 
-from conftest import SMALL
+from sample_tables import SMALL
 
 
 def test_card_join_keeps_each_distinct_transaction_once(spark):

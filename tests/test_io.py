@@ -4,13 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardlake import catalog
 from cardlake.sources import csv_lines, files, ranges
 from cardlake.sources.tables import read_table
 
-from conftest import SMALL
+from sample_tables import SMALL
 
 HEADER = csv_lines.HEADER
 
@@ -174,3 +175,36 @@ def test_ingest_stops_at_first_failure_and_keeps_earlier_snapshots(spark, tmp_pa
     # A rerun of the same date replaces the snapshot and gives the same rows.
     jdbc.ingest_tables(spark, readers[:1], lake, day)
     assert files.read_snapshot(spark, lake, "user_data", day).exceptAll(read_table(spark, SMALL, "user_data")).count() == 0
+
+
+def test_empty_frame_replaces_a_date(spark, tmp_path):
+    root, day = str(tmp_path / "t"), dt.date(2019, 11, 1)
+    files.write_date_partition(spark.createDataFrame([(1,)], "x int"), root, day)
+    files.write_date_partition(spark.createDataFrame([], "x int"), root, day)
+    back = files.read_date_partition(spark, root, day)
+    assert back.columns == ["x"] and back.count() == 0
+
+
+def test_missing_snapshot_is_an_error(spark, tmp_path):
+    files.write_snapshot(spark.createDataFrame([(1,)], "x int"), str(tmp_path), "t", dt.date(2019, 11, 1))
+    with pytest.raises(AnalysisException):
+        files.read_snapshot(spark, str(tmp_path), "t", dt.date(2019, 11, 2))
+
+
+def test_stray_quote_stays_in_its_field(spark):
+    # Lines made up for this test; the last field of the second one holds a quote without a partner.
+    head = "7,2019-01-01 00:00:00,1,2,$1.00,Chip Transaction,3"
+    lines = spark.createDataFrame(
+        [("f", 1, head + ',"City, A",TX,1.0,5411,'), ("f", 2, head + ',City,TX,1.0,5411,Bad "PIN'), ("f", 3, "," * 11)],
+        "file_name string, line_number bigint, line string",
+    )
+    parsed = csv_lines.parse_lines(lines).orderBy("line_number").collect()
+    assert [r["reason"] for r in parsed] == [None, None, "bad_id"]
+    assert (parsed[0]["merchant_city"], parsed[0]["errors"]) == ("City, A", None)
+    assert parsed[1]["errors"] == 'Bad "PIN'
+
+
+def test_scans_are_not_shuffled(spark):
+    for name in ("transaction_data", "user_data"):
+        plan = read_table(spark, SMALL, name)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan

@@ -4,7 +4,7 @@ import pytest
 
 from cardlake import catalog
 
-from conftest import SMALL
+from sample_tables import SMALL
 
 PLANNED = ["daily_transaction_count", "user_yearly_spend", "top_spender_per_year", "merchant_error_rates",
            "join_key_audit", "approx_distinct_cards_per_merchant", "user_snapshot_diff", "clean_transactions",

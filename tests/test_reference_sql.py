@@ -6,7 +6,7 @@ from cardlake import catalog
 from cardlake.operators.reference_sql import reference_names, reference_sql
 
 from compare import as_multiset, duck
-from conftest import ODD, SMALL
+from sample_tables import ODD, SMALL
 
 # Streaming queries and the restart land or stage files first; their own tests compare them.
 BATCH_EQUIVALENT = {"streaming_daily_counts", "streaming_merchant_daily_revenue", "streaming_warehouse_append",

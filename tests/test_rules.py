@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import categories as cat
 from cardlake.functions import parsing as p
+from cardlake.operators import quality
 from cardlake.rules import AS_WRITTEN, CORRECTED
 
-from conftest import rows
+from sample_tables import rows
 
 
 def one_col(spark, values, kind="string"):
@@ -137,3 +138,14 @@ def test_integer_hour_and_card_masking(spark):
     masked = mask_card_details(df)
     assert masked.columns == ["hour_of_day", "card_last4"]
     assert [r[0] for r in masked.select("card_last4").collect()] == ["1234", None, "0007"]
+
+
+def test_a_line_break_after_an_event_time_is_no_event_time(ansi_spark):
+    df = ansi_spark.createDataFrame([("2019-01-01 10:00:00\n",), ("2019-01-01 10:00:00",)], "date string")
+    assert [r[0] is None for r in df.select(p.parse_event_time("date")).collect()] == [True, False]
+
+
+def test_amex_numbers_have_fifteen_digits(ansi_spark):
+    data = [(1, "Amex", 10**14), (2, "Amex", 10**15), (3, "Visa", 10**15), (4, "AMEX", 10**14), (5, None, None)]
+    df = ansi_spark.createDataFrame(data, "id bigint, card_brand string, card_number bigint")
+    assert [r["length_validation"] for r in quality.amex_card_number_check(df).collect()] == ["valid", "invalid", "valid", "invalid", "invalid"]

@@ -5,8 +5,10 @@ import datetime as dt
 from cardlake import catalog
 from cardlake.operators import snapshots
 from cardlake.plans import history, store
+from cardlake.schemas import TRANSACTION_SCHEMA
+from cardlake.streaming import jobs
 
-from conftest import SMALL
+from sample_tables import SMALL
 
 D0, D1 = dt.date(2019, 11, 1), dt.date(2019, 11, 2)
 
@@ -85,3 +87,26 @@ def test_newly_exposed_cards(spark):
     assert got.filter("recent_transactions < 0").count() == 0
     ids = {r[0] for r in got.collect()}
     assert len(ids) == got.count()
+
+
+def test_card_version_on_the_transaction_date(spark):
+    txns = spark.createDataFrame(
+        [(1, "2019-05-01 10:00:00", 7, "$5.00"), (2, "2019-04-30 23:59:59", 7, "$-2.00"), (3, "2018-12-31 10:00:00", 7, None),
+         (4, None, 7, "$1.00"), (5, "2019-05-01 10:00:00", None, "$1.00"), (1, "2019-05-01 10:00:00", 7, "$5.00")],
+        "id bigint, date string, card_id bigint, amount string",
+    )
+    versions = spark.createDataFrame(
+        [(7, dt.date(2019, 1, 1), "01/2022", "YES", "$100", "No"), (7, dt.date(2019, 5, 1), "01/2025", None, "$200", "Yes")],
+        "id bigint, valid_from date, expires string, has_chip string, credit_limit string, card_on_dark_web string",
+    )
+    got = snapshots.card_version_at_transaction(txns, versions).collect()
+    limits = sorted((r["Transaction_id"], r["valid_from"], r["credit_limit"], r["has_chip"]) for r in got if r["valid_from"])
+    late, early = dt.date(2019, 5, 1), dt.date(2019, 1, 1)
+    assert limits == [(1, late, 200.0, None), (1, late, 200.0, None), (2, early, 100.0, True)]
+    assert sorted(r["Transaction_id"] for r in got if r["valid_from"] is None) == [3, 4, 5]
+
+
+def test_rows_that_differ_in_where_a_null_stands_are_two(spark):
+    base = dict.fromkeys(jobs.TRANSACTION_COLUMNS)
+    rows = spark.createDataFrame([base | {"id": 1, "client_id": 5}, base | {"id": 1, "card_id": 5}], TRANSACTION_SCHEMA)
+    assert jobs._row_key(rows).select("row_key").distinct().count() == 2
