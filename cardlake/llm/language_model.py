@@ -20,9 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from cardlake.llm.tables import settle
 
@@ -41,6 +42,21 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 END = b"\n"
 
 
+#: Bytes of a key that are sent to its shard. With the shard's number they tell keys apart by 48 bits and more.
+KEY_BYTES = 6
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, the lowest byte of each first, then the next ones: small numbers take little room."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes())
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class _Block:
     """Documents of one role with their words numbered in order of appearance."""
 
@@ -58,9 +74,10 @@ class _Block:
     def row(self, role: int, kind: pa.DataType) -> pa.RecordBatch:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers)).view(np.int64)
         number = xxhash.xxh64_intdigest(repr((role, self.ids[:1], len(self.tokens))).encode() + hashes.tobytes()) >> 1
-        lists = [pa.array(self.ids, kind), *(pa.array(np.array(x, np.int32)) for x in (self.sizes, self.tokens)), pa.array(hashes)]
-        columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
-        return pa.record_batch([pa.array([number]), pa.array([role]), pa.array([len(self.tokens)]), *columns], names=BLOCK_FIELDS)
+        ids = pa.ListArray.from_arrays(pa.array([0, len(self.ids)], pa.int32()), pa.array(self.ids, kind))
+        packed = [pa.array([_pack(np.array(x, np.int32))]) for x in (self.sizes, self.tokens)]
+        numbers = [pa.array([x]) for x in (number, role, len(self.tokens))]
+        return pa.record_batch([*numbers, ids, *packed, pa.array([hashes.tobytes()])], names=BLOCK_FIELDS)
 
 
 BLOCK_FIELDS = ["block", "role", "n", "ids", "sizes", "tokens", "words"]
@@ -97,41 +114,35 @@ class _Counted:
         self.bounds = np.searchsorted(shard[self.order], np.arange(shards + 1))
 
 
-def _lists(table: pa.Table, name: str) -> list[np.ndarray]:
-    return [row.values.to_numpy() for chunk in table.column(name).chunks for row in chunk]
-
-
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """For each block and shard the keys that the block needs, words before pairs, with the counts it adds to training."""
     for batch in batches:
         for block, role, tokens, words in zip(*(batch.column(k) for k in ("block", "role", "tokens", "words"))):
-            counted = _Counted(tokens.values.to_numpy(), words.values.to_numpy(), shards)
+            counted = _Counted(_unpack(tokens.as_py(), np.int32), np.frombuffer(words.as_py(), np.int64), shards)
             for shard, (start, end) in enumerate(itertools.pairwise(counted.bounds.tolist())):
                 chosen = counted.order[start:end]
                 own = counted.own[chosen] if role.as_py() else np.zeros(len(chosen), np.int64)
-                lists = (pa.array(counted.keys[chosen].view(np.int64)), pa.array(own.astype(np.int32)))
-                yield pa.record_batch(
-                    [
-                        pa.array([shard], pa.int32()),
-                        pa.array([block.as_py()]),
-                        pa.array([np.searchsorted(chosen, counted.n_words)], pa.int64()),
-                        *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
-                    ],
-                    names=["shard", "block", "n_words", "keys", "own"],
-                )
+                keys = (counted.keys[chosen] // np.uint64(shards)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                row = (shard, block.as_py(), int(np.searchsorted(chosen, counted.n_words)), keys.tobytes(), _pack(own.astype(np.int32)))
+                yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row))], ASKED)
+
+
+ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("n_words", pa.int64()), ("keys", pa.binary()), ("own", pa.binary())])
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """The training totals of each block's keys in one shard; the first row also has the number of distinct trained words."""
-    keys, own = _lists(asked, "keys"), _lists(asked, "own")
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    own = [_unpack(x, np.int32) for x in asked.column("own").to_pylist()]
+    keys = np.zeros((sum(map(len, own)), 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(asked.column("keys").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+    distinct, at = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
     totals = np.bincount(at, np.concatenate(own), len(distinct)).astype(np.int64)
-    ends = np.cumsum([0, *map(len, keys)])
+    ends = np.cumsum([0, *map(len, own)])
     is_word = np.zeros(len(distinct), bool)
     for start, n in zip(ends, asked.column("n_words").to_pylist()):
         is_word[at[start : start + n]] = True
-    answers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals[at]))
-    vocabulary = [int((is_word & (totals > 0)).sum()), *[0] * (len(keys) - 1)]
+    answers = pa.array([_pack(totals[at[start:end]]) for start, end in itertools.pairwise(ends)], pa.binary())
+    vocabulary = [int((is_word & (totals > 0)).sum()), *[0] * (len(own) - 1)]
     return pa.table([asked.column("block"), asked.column("shard"), pa.array(vocabulary, pa.int64()), answers], names=["block", "shard", "vocabulary", "totals"])
 
 
@@ -139,8 +150,8 @@ class _Estimates:
     """Both estimates for every token of a block, from the answers of all shards."""
 
     def __init__(self, block: pa.Table, answers: pa.Table, shards: int, trained: int, vocabulary: int, deleted: bool):
-        counted = _Counted(_lists(block, "tokens")[0], _lists(block, "words")[0], shards)
-        parts = dict(zip(answers.column("shard").to_pylist(), _lists(answers, "totals")))
+        counted = _Counted(_unpack(block["tokens"][0].as_py(), np.int32), np.frombuffer(block["words"][0].as_py(), np.int64), shards)
+        parts = {s: _unpack(t, np.int64) for s, t in zip(answers["shard"].to_pylist(), answers["totals"].to_pylist())}
         totals = np.zeros(len(counted.keys), np.int64)
         totals[counted.order] = np.concatenate([parts[s] for s in range(shards)])
         if deleted:
@@ -156,9 +167,9 @@ class _Estimates:
 def _total_counts(blocks: DataFrame, shards: int) -> DataFrame:
     """For each block and shard the training totals of the keys that the block needs, in shared storage."""
     asked = blocks.select("block", "role", "tokens", "words").mapInArrow(
-        lambda batches: _ask(batches, shards), "shard int, block long, n_words long, keys array<long>, own array<int>"
+        lambda batches: _ask(batches, shards), "shard int, block long, n_words long, keys binary, own binary"
     )
-    answers = asked.groupBy("shard").applyInArrow(_answer, "block long, shard int, vocabulary long, totals array<long>")
+    answers = asked.groupBy("shard").applyInArrow(_answer, "block long, shard int, vocabulary long, totals binary")
     return settle(answers, "language-model")
 
 
@@ -187,16 +198,13 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
     developing = F.pmod(F.xxhash64(text), F.lit(DEVELOPMENT)) == 0
     role = F.when(held_out, SCORED).when(developing, DEVELOPING).otherwise(TRAINING).cast("int").alias("role")
     id_type = docs.schema[doc_id].dataType
-    ints, longs = ArrayType(IntegerType()), ArrayType(LongType())
-    kinds = [LongType(), LongType(), LongType(), ArrayType(id_type), ints, ints, longs]
+    kinds = [LongType(), LongType(), LongType(), ArrayType(id_type), *[BinaryType()] * 3]
     schema = StructType([StructField(n, t) for n, t in zip(BLOCK_FIELDS, kinds)])
     blocks = settle(docs.select(doc_id, F.col(text).cast("binary"), role).mapInArrow(_make_blocks, schema), "language-model")
 
     size = blocks.agg(F.sum("n").alias("n"), F.sum(F.when(F.col("role") != SCORED, F.col("n"))).alias("trained")).first()
     shards, trained = 1 + (size["n"] or 0) // SHARD_KEYS, size["trained"] or 0
     answers = _total_counts(blocks, shards)
-    # The questions are the largest shuffle; with its frame forgotten, the driver's next collection removes its files.
-    docs.sparkSession.sparkContext._jvm.System.gc()
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
 
     def ratios(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -216,7 +224,7 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         e = _Estimates(block, replies, shards, trained, vocabulary, deleted=False)
         mixed = weights[e.bucket] * e.following + (1 - weights[e.bucket]) * e.overall
-        ids, sizes = block.column("ids").chunk(0).values, _lists(block, "sizes")[0]
+        ids, sizes = block.column("ids").chunk(0).values, _unpack(block["sizes"][0].as_py(), np.int32)
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(x, starts) for x in ((e.count > 0).astype(np.int64), np.log10(e.overall), np.log10(mixed))]
         total = pa.array(np.full(len(sizes), trained))
