@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +62,15 @@ class ForcedBoundaryCodec:
             ids.pop(token, None)
         self.fragment = fragment
         self.cuts = self.certain_cuts(ids)
-        self.merges = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+        self.ids = ids
         tokens = {i: token for token, i in (ids | self.special).items()}
         self.tokens = pa.array([tokens.get(i, b"") for i in range(1 + max(tokens))], pa.binary())
 
+    @cached_property
+    def merges(self) -> tiktoken.Encoding:
+        """The merge tables, which take much memory and which decoding doesn't need."""
+        return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=self.ids, special_tokens={})
+
     @staticmethod
     def certain_cuts(tokens: Iterable[bytes]) -> np.ndarray:
         """For each pair of bytes, whether text is always cut between them.
@@ -122,26 +127,20 @@ class ForcedBoundaryCodec:
             return pa.array([t.decode("utf-8", "replace") if t is not None else None for t in texts.to_pylist()], pa.string())
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> ForcedBoundaryCodec:
-    return ForcedBoundaryCodec(definition)
-
-
 class BpeColumns:
     """Column functions for one vocabulary file. The file (a few MB) is read once and sent to the executors."""
 
     def __init__(self, spark, path: str):
         with open(path, encoding="utf-8") as file:
-            definition = spark.sparkContext.broadcast(file.read())
+            codec = spark.sparkContext.broadcast(ForcedBoundaryCodec(file.read()))
 
         def encode(texts: pa.Array) -> pa.Array:
-            codec = _codec(definition.value)
-            ids = [codec.encode(t.as_buffer().to_pybytes()) if t.is_valid else b"" for t in texts.cast(pa.binary())]
+            ids = [codec.value.encode(t.as_buffer().to_pybytes()) if t.is_valid else b"" for t in texts.cast(pa.binary())]
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
         def decode(ids: pa.Array) -> pa.Array:
-            return _codec(definition.value).decode(ids)
+            return codec.value.decode(ids)
 
         # Declared non-deterministic so that Spark never repeats it when the ids are used in several places.
         self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
