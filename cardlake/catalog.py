@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, models, quality, reports
+from cardlake.command import main as run_command
+from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, merchants, models, quality, reports
 from cardlake.operators import snapshots
 from cardlake.plans import daily, history, store
 from cardlake.rules import AS_WRITTEN, CORRECTED
@@ -30,6 +32,8 @@ from cardlake.sources.tables import read_table, read_tables, table_path
 RUN_DATE = _dt.date(2019, 11, 1)
 NEXT_DATE = _dt.date(2019, 11, 2)
 SOURCE_TABLES = ("user_data", "card_data", "transaction_data")
+# The session setting that holds the secret of pseudonymous keys.
+SECRET_KEY = "cardlake.pseudonym.secret"
 
 
 def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,6 +206,11 @@ def transactions_before_account_open(spark: SparkSession, source_dir: str) -> Da
     return reports.transactions_before_account_open(_wide(spark, source_dir))
 
 
+def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users who started in a month are still active in each later one."""
+    return reports.user_retention_cohorts(_wide(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reports on single tables
 
 
@@ -240,6 +249,17 @@ def error_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.error_reason_counts(read_table(spark, source_dir, "transaction_data"))
 
 
+def merchant_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City, home state and category of each merchant."""
+    return merchants.merchant_directory(read_table(spark, source_dir, "transaction_data"))
+
+
+def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants where cards seen on the dark web were used unusually often."""
+    cards, txns = read_tables(spark, source_dir, "card_data", "transaction_data")
+    return merchants.common_purchase_points(cards, txns)
+
+
 # ---------------------------------------------------------------- quality and profiles
 
 
@@ -379,6 +399,12 @@ def transaction_resend_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.resend_check(day, batch, TRANSACTION_COLUMNS)
 
 
+def restated_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months and categories whose reported revenue changes with the next day's batch."""
+    day, batch = read_tables(spark, source_dir, "transaction_data", "transaction_data_new")
+    return snapshots.restated_monthly_revenue(day, batch)
+
+
 def incremental_transaction_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored transactions after upserting the next day's batch by id."""
     stored, batch = read_tables(spark, source_dir, "transaction_data", "transaction_data_new")
@@ -478,6 +504,29 @@ def wide_table_by_card(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.read_wide(spark, warehouse, RUN_DATE, by="card")
 
 
+def daily_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole day by its command: snapshots, warehouse table and extract; rows of each."""
+    run = run_folder(spark, "daily_batch_run")
+    return run_command([source_dir, os.path.join(run, "lake"), os.path.join(run, "warehouse"), RUN_DATE.isoformat()], spark)
+
+
+def warehouse_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five reports answered from the warehouse table, which is stored once."""
+    return reports.report_mart(wide_table_by_card(spark, source_dir))
+
+
+def pseudonymous_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse rows for analysts, written without ids or personal details.
+
+    The secret of the keys comes from the session setting ``cardlake.pseudonym.secret``; without it, each run makes
+    its own, and keys of different runs don't match.
+    """
+    secret = spark.conf.get(SECRET_KEY, None) or secrets.token_hex(32)
+    path = os.path.join(run_folder(spark, "pseudonymous_extract"), "extract")
+    files.write_date_partition(clean.pseudonymize(_wide(spark, source_dir), secret), path, RUN_DATE)
+    return files.read_date_partition(spark, path, RUN_DATE)
+
+
 def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two consecutive run dates built into date partitions; totals per date."""
     run = run_folder(spark, "warehouse_backfill")

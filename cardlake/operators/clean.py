@@ -7,7 +7,7 @@ later query does not read. No stage filters, shuffles or runs an action.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import categories as cat
@@ -147,8 +147,31 @@ def integer_hour(transactions: DataFrame) -> DataFrame:
     })
 
 
+def _last_four(number: Column) -> Column:
+    return F.when(number.isNotNull(), F.lpad((F.abs(number) % 10000).cast("string"), 4, "0"))
+
+
 def mask_card_details(wide: DataFrame) -> DataFrame:
     """A table safe to hand to BI: the card number reduced to its last four digits, the CVV dropped."""
-    last4 = F.when(F.col("card_number").isNotNull(), F.lpad((F.abs(F.col("card_number")) % 10000).cast("string"), 4, "0"))
+    last4 = _last_four(F.col("card_number")).alias("card_last4")
     cols = [c for c in wide.columns if c != "cvv"]
-    return wide.select(*[last4.alias("card_last4") if c == "card_number" else F.col(c) for c in cols])
+    return wide.select(*[last4 if c == "card_number" else F.col(c) for c in cols])
+
+
+def pseudonymize(wide: DataFrame, secret: str) -> DataFrame:
+    """The wide table for analysts: keys in place of user and card ids, and no columns that identify a person.
+
+    A key is a hash of the id keyed with ``secret``, so rows of one user or card still belong together, the same secret
+    gives the same keys again, and without it no key can be worked out from an id. The secret is part of the query
+    plan: keep plans and event logs of this job as safe as the secret itself.
+    """
+
+    def key(kind: str, value: str) -> Column:
+        inner = F.sha2(F.concat(F.lit(f"{secret}:{kind}:"), F.col(value).cast("string")), 256)
+        return F.sha2(F.concat(F.lit(f"{secret}:"), inner), 256).alias(f"{kind}_key")
+
+    return wide.select(
+        key("user", "user_id"), key("card", "card_id"), "birth_year", "gender", "credit_score_indicator",
+        _last_four(F.col("card_number")).alias("card_last_four"), "card_brand_category", "card_type_category",
+        "transaction_date", "amount", "use_card", "use_online", "merchant_id", "merchant_state", "category",
+    )

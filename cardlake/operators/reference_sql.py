@@ -149,6 +149,22 @@ ON_WIDE = {
                      sum(CAST(amount AS DECIMAL(38, 6))) AS s, max(credit_limit) AS credit_limit
               FROM wide WHERE transaction_date IS NOT NULL AND amount IS NOT NULL AND credit_limit > 0
               GROUP BY 1, 2) x""",
+    "user_retention_cohorts": """
+        SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_later, cohort_users,
+               count(*) AS active_users, count(*) / cohort_users AS retention
+        FROM (SELECT DISTINCT user_id, date_trunc('month', transaction_date)::DATE AS m FROM wide
+              WHERE transaction_date IS NOT NULL) a
+        JOIN (SELECT user_id, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_users
+              FROM (SELECT user_id, date_trunc('month', min(transaction_date))::DATE AS cohort_month FROM wide
+                    WHERE transaction_date IS NOT NULL GROUP BY 1) f) c USING (user_id) GROUP BY 1, 2, 3""",
+    "warehouse_report_mart": " UNION ALL ".join(
+        f"SELECT '{report}' AS report, {member} AS member, year, count(*) AS Count_id, {MONEY} AS Total_revenue "
+        "FROM wide GROUP BY 2, 3"
+        for report, member in (
+            ("user", "CAST(user_id AS VARCHAR)"), ("merchant", "CAST(merchant_id AS VARCHAR)"), ("category", "category"),
+            ("month", "strftime(transaction_date, '%Y-%m')"), ("day", "strftime(transaction_date, '%Y-%m-%d')"),
+        )
+    ),
     "wide_table_by_card": "SELECT * FROM wide",
     "warehouse_rerun": "SELECT * FROM wide",
     "column_null_profile": " UNION ALL ".join(
@@ -390,6 +406,54 @@ ON_RAW["signed_category_revenue"] = f"""
     GROUP BY 1, 2"""
 
 
+ON_RAW["daily_batch_run"] = f"""
+    SELECT DATE '2019-11-01' AS run_date, 'user_data' AS result, count(*) AS row_count FROM user_data
+    UNION ALL SELECT DATE '2019-11-01', 'card_data', count(*) FROM card_data
+    UNION ALL SELECT DATE '2019-11-01', 'transaction_data', count(*) FROM transaction_data
+    UNION ALL SELECT DATE '2019-11-01', unnest(['warehouse', 'extract']), k FROM (SELECT count(*) AS k FROM ({WIDE_BY_CARD}) w) n"""
+ON_RAW["common_purchase_points"] = f"""
+    WITH used AS (SELECT DISTINCT t.merchant_id, c.id, {DARK_WEB_FLAG} AS exposed FROM transaction_data t
+                  JOIN card_data c ON c.id = t.card_id WHERE t.merchant_id IS NOT NULL
+                  AND lower(trim(c.card_on_dark_web)) IN ('t', 'true', 'y', 'yes', '1', 'f', 'false', 'n', 'no', '0'))
+    SELECT merchant_id, count(*) AS cards, count(*) FILTER (WHERE exposed) AS exposed_cards,
+           count(*) FILTER (WHERE exposed) / count(*) AS exposed_share,
+           count(*) FILTER (WHERE exposed) / count(*)
+               / nullif((SELECT avg(CAST(exposed AS INTEGER)) FROM (SELECT DISTINCT id, exposed FROM used) d), 0) AS lift
+    FROM used GROUP BY 1"""
+ON_RAW["restated_monthly_revenue"] = f"""
+    WITH b AS ({_clean_transactions('(SELECT DISTINCT * FROM transaction_data)')}),
+         n AS ({_clean_transactions('(SELECT DISTINCT * FROM transaction_data_new)')}),
+         a AS (SELECT * FROM b WHERE "Transaction_id" NOT IN (SELECT id FROM transaction_data_new) UNION ALL SELECT * FROM n),
+         o AS (SELECT year, month, category, count(*) AS k, coalesce({MONEY}, 0) AS r FROM b GROUP BY 1, 2, 3),
+         w AS (SELECT year, month, category, count(*) AS k, coalesce({MONEY}, 0) AS r FROM a GROUP BY 1, 2, 3)
+    SELECT coalesce(o.year, w.year) AS year, coalesce(o.month, w.month) AS month, coalesce(o.category, w.category) AS category,
+           coalesce(o.k, 0) AS transactions_before, coalesce(w.k, 0) AS transactions_after,
+           coalesce(o.r, 0) AS revenue_before, coalesce(w.r, 0) AS revenue_after,
+           round(coalesce(w.r, 0) - coalesce(o.r, 0), 2) AS revenue_change
+    FROM o FULL JOIN w ON o.year IS NOT DISTINCT FROM w.year AND o.month IS NOT DISTINCT FROM w.month
+        AND o.category IS NOT DISTINCT FROM w.category
+    WHERE o.k IS DISTINCT FROM w.k OR o.r IS DISTINCT FROM w.r"""
+
+
+def _usual(column: str, value: str) -> str:
+    """The most frequent value per merchant, the smallest among equally frequent ones."""
+    return f"""(SELECT merchant_id, arg_min(v, place) AS {column} FROM (
+        SELECT merchant_id, v, row_number() OVER (PARTITION BY merchant_id ORDER BY count(*) DESC, v) AS place
+        FROM (SELECT merchant_id, {value} AS v FROM d) x WHERE v IS NOT NULL GROUP BY 1, 2) y GROUP BY 1)"""
+
+
+ON_RAW["merchant_directory"] = f"""
+    WITH d AS (SELECT DISTINCT * FROM transaction_data)
+    SELECT m.merchant_id, merchant_city, merchant_state, mcc,
+           CASE WHEN mcc BETWEEN 5400 AND 5499 THEN 'Retail' WHEN mcc BETWEEN 5812 AND 5814 THEN 'Food'
+                WHEN mcc BETWEEN 3000 AND 3299 THEN 'Travel' WHEN mcc BETWEEN 4814 AND 4899 THEN 'Telecom'
+                ELSE 'Other' END AS category, transactions
+    FROM (SELECT merchant_id, count(*) AS transactions FROM d WHERE merchant_id IS NOT NULL GROUP BY 1) m
+    LEFT JOIN {_usual('merchant_city', "nullif(upper(replace(trim(merchant_city), 'ß', 'SS')), '')")} c ON c.merchant_id = m.merchant_id
+    LEFT JOIN {_usual('merchant_state', "nullif(upper(trim(merchant_state)), '')")} s ON s.merchant_id = m.merchant_id
+    LEFT JOIN {_usual('mcc', 'mcc')} k ON k.merchant_id = m.merchant_id"""
+
+
 def _ct(source: str) -> str:
     return f"ct AS ({_clean_transactions(source)})"
 

@@ -11,6 +11,7 @@ last step.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,6 +102,26 @@ def user_monthly_category_spend(wide: DataFrame) -> DataFrame:
     )
 
 
+def user_retention_cohorts(wide: DataFrame) -> DataFrame:
+    """Users by the month of their first transaction, and how many of them are active in each later month.
+
+    Rows without a date don't count. Everything after the first aggregate works on one row per user and month.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    active = wide.filter(F.col("transaction_date").isNotNull()).select("user_id", month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id")).alias("cohort_month")
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.select(cohort, "month").groupBy("cohort_month", later.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    # All users of a cohort are active in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_users", size).select(
+        "cohort_month", "months_later", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 # ---------------------------------------------------------------- counts over time
 
 
@@ -260,6 +281,27 @@ def age_band_spend(wide: DataFrame) -> DataFrame:
     )
 
 
+def report_mart(wide: DataFrame) -> DataFrame:
+    """Rows and revenue by user, merchant, category, month and day, each per year, as one table.
+
+    Every report reads only its own columns of ``wide``, which is meant to be a stored table.
+    """
+    members = {
+        "user": F.col("user_id").cast("string"),
+        "merchant": F.col("merchant_id").cast("string"),
+        "category": F.col("category"),
+        "month": month_key("transaction_date"),
+        "day": F.col("transaction_date").cast("string"),
+    }
+    reports = [
+        wide.groupBy(member.alias("member"), "year")
+        .agg(F.count(F.lit(1)).alias("Count_id"), sum_money("amount").alias("Total_revenue"))
+        .select(F.lit(name).alias("report"), "member", "year", "Count_id", "Total_revenue")
+        for name, member in members.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---------------------------------------------------------------- cards
 
 

@@ -153,6 +153,12 @@ def list_partition_values(spark: SparkSession, root: str, column: str) -> list[s
     )
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` was completed: Spark then leaves a _SUCCESS file."""
+    fs, marker = _fs(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(marker)
+
+
 def list_date_partitions(spark: SparkSession, root: str, column: str) -> list[_dt.date]:
     return [_dt.date.fromisoformat(v) for v in list_partition_values(spark, root, column)]
 
