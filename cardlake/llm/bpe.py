@@ -14,7 +14,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A fragment ends at the first certain cut after each multiple of so many bytes.
 FRAGMENT = 512
+#: Rows are handled together up to about so many bytes of text or ids of tokens, so that memory doesn't grow with a batch.
+AT_ONCE = 1 << 21
 WHITE = b" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
 
 
@@ -43,6 +45,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def in_pieces(work: Callable[[pa.Array], pa.Array], rows: pa.Array, lengths: pa.Array) -> pa.Array:
+    """``work`` applied to consecutive ``rows`` whose lengths add up to about AT_ONCE; a longer row stands alone."""
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // AT_ONCE, prepend=0)) + 1
+    bounds = np.unique(np.r_[0, cuts, len(rows)]).tolist()
+    return pa.concat_arrays([work(rows[i:j]) for i, j in zip(bounds, bounds[1:])]) if len(rows) else work(rows)
+
+
 class ForcedBoundaryCodec:
     """Encodes and decodes UTF-8 text with one vocabulary file, given as its JSON text."""
 
@@ -139,17 +149,38 @@ class BpeColumns:
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
+        def encode_checked(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            same = pc.equal(codec.value.decode(ids), pc.fill_null(texts.cast(pa.string()), ""))
+            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        def by_text(work: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+            def run(texts: pa.Array) -> pa.Array:
+                return in_pieces(work, texts, pc.binary_length(texts))
+
+            return run
+
         def decode(ids: pa.Array) -> pa.Array:
-            return codec.value.decode(ids)
+            return in_pieces(codec.value.decode, ids, pc.list_value_length(ids))
 
         # Declared non-deterministic so that Spark never repeats it when the ids are used in several places.
-        self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
+        self._encode = F.arrow_udf(by_text(encode), "array<int>").asNondeterministic()
+        self._encode_checked = F.arrow_udf(
+            by_text(encode_checked), "struct<ids: array<int>, round_trip: boolean>"
+        ).asNondeterministic()
         self._decode = F.arrow_udf(decode, "string")
 
     def encode(self, text: Column) -> Column:
         """Token ids of a whole text; none for a null or empty one."""
         return self._encode(text)
 
+    def encode_checked(self, text: Column) -> Column:
+        """Token ids of a whole text (ids) and whether decoding them gives the text back (round_trip), in one step.
+
+        One worker a task does both, and decoded texts stay there. A null text counts as an empty one.
+        """
+        return self._encode_checked(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids; null for null. Bytes that form no character become U+FFFD."""
         return self._decode(ids)

@@ -55,9 +55,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The token ids of each document, and whether decoding them gives its text back."""
     codec = bpe.BpeColumns(spark, bpe.vocabulary_path())
-    rows = docs.select("doc_id", "lang", "source", "text", codec.encode(F.col("text")).alias("ids"))
-    same = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    rows = docs.select("doc_id", "lang", "source", codec.encode_checked(F.col("text")).alias("coded"))
+    return rows.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), "coded.ids", "coded.round_trip")
 
 
 STAGES = [
