@@ -161,7 +161,7 @@ class Phrases:
 
     def search(self, shard: list[list[bytes]]) -> Iterator[tuple[int, np.ndarray, set[str]]]:
         """For each document of the shard with a match: its number, the words that matches cover and the items they are from."""
-        sizes = np.array([len(words) for words in shard])
+        sizes = np.array([len(words) for words in shard], np.int64)
         numbers = np.fromiter((n for words in shard for n in map(self.words.get, words, repeat(1))), np.int64, sizes.sum())
         if not len(numbers) or not len(self.lengths):
             return

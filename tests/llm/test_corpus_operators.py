@@ -70,6 +70,14 @@ def test_passages_from_several_blocks(spark, odd, monkeypatch):
     assert (found[3]["items"], found[3]["words"]) == (["2"], [1, 2])
 
 
+def test_passages_when_the_last_text_fills_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 20)
+    items = spark.createDataFrame([(1, ENGLISH)], "item_id long, text string")
+    docs = documents(spark, [(1, "short", "en"), (2, f"x {ENGLISH}", "en")]).drop("matches").coalesce(1)
+    found = {r["doc_id"]: r["matches"]["items"] for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {1: [], 2: ["1"]}
+
+
 def test_language_model_against_plain_counts(spark, odd, nothing):
     docs = odd.withColumn("held", F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False)))
     rows = docs.select("doc_id", "text", "held").collect()
