@@ -142,8 +142,9 @@ def link_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 3, most_bits: int = MOST_BITS
 ) -> DataFrame:
-    """Each row's id (doc_id), fingerprint and component_id, the smallest id that links reach from it, itself included.
+    """Each row's id (doc_id), fingerprint, component_id, the smallest id that links reach from it, itself included, and component.
 
+    Ids may be null or repeat, so different components can share a component_id; component, the smallest fingerprint in it, is unique.
     One row comes back for each row of ``docs``, repeated rows and ids too. Texts without words, null ones included,
     have fingerprint 0 and are linked like any other. Null ids never name a component while another id can.
     """
@@ -152,6 +153,8 @@ def near_duplicates(
     parts = connected_components(link_fingerprints(classes, most_bits), "simhash")
     linked = classes.join(parts, classes["fp"] == parts["node"]).select("fp", "least", "component")
     smallest = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = linked.join(smallest, "component").select("fp", "component_id")
-    groups = classes.join(named, "fp", "left").select("fp", F.coalesce("component_id", "least").alias("component_id"))
-    return prints.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    named = linked.join(smallest, "component").select("fp", "component", "component_id")
+    groups = classes.join(named, "fp", "left").select(
+        "fp", F.coalesce("component_id", "least").alias("component_id"), F.coalesce("component", "fp").alias("component")
+    )
+    return prints.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id", "component")

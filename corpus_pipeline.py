@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     """Keeps one document of each group of near copies, the one with the smallest id."""
     found = simhash.near_duplicates(docs, words_per_shingle=SHINGLE_WORDS, most_bits=MOST_BITS)
     named = found.filter(found["doc_id"].eqNullSafe(found["component_id"]))
-    kept = named.groupBy("component_id").agg(F.min("fingerprint").alias("kept_print"))
+    kept = named.groupBy("component", "component_id").agg(F.min("fingerprint").alias("kept_print"))
     rows = _rows(docs).withColumns({"id": F.col("row.doc_id"), "print": simhash.simhash(F.col("row.text"), SHINGLE_WORDS)})
     joined = rows.join(kept, rows["id"].eqNullSafe(kept["component_id"]) & (rows["print"] == kept["kept_print"]), "left_semi")
     return joined.dropDuplicates(["id", "print"]).select("row.*")

@@ -172,6 +172,13 @@ def test_pipeline_stages(spark, odd, nothing, tmp_path):
         assert len({r["doc_id"] for r in encoded}) == len(encoded)
 
 
+def test_different_texts_with_null_or_equal_ids_are_all_kept(spark):
+    texts = [ENGLISH, GERMAN, "one two three four five six", "seven eight nine ten eleven twelve"]
+    docs = documents(spark, [(i, t, "en") for i, t in zip([None, None, 7, 7], texts)] + [(8, texts[2], "en"), (None, texts[0], "en")])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(zip([0, 0, 7, 7], texts))
+
+
 def test_secret_findings_of_null_text(spark):
     docs = spark.createDataFrame([(1, None), (2, "token = abcdefghijkl")], "doc_id long, text string")
     found = docs.select("doc_id", secret_scan.find_secrets(F.col("text")).alias("f")).collect()
