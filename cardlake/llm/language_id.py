@@ -57,6 +57,11 @@ def count_ngrams(texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.n
     return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
 
 
+def has_letter(text: Column) -> Column:
+    """Whether the text has a letter of any script; false for null."""
+    return F.arrow_udf(lambda texts: pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_()), "boolean")(text)
+
+
 def slices(texts: list[str], most: int = 1 << 15) -> Iterator[slice]:
     """Runs of neighbouring texts with about CHARACTERS_AT_ONCE characters each, or one longer text."""
     start = size = 0

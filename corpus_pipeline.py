@@ -22,10 +22,14 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised: null texts and texts without letters."""
+    """Drops documents in which no language can be recognised: null texts and texts without letters.
+
+    When no document names its language, there is none to compare with, and all texts with letters stay.
+    """
     identifier = language_id.LanguageIdentifier(language_id.learn_profiles(docs))
-    found = identifier.column(F.col("row.text"))
-    return _rows(docs).filter(found["language"] != language_id.UNDETERMINED).select("row.*")
+    text = F.col("row.text")
+    recognised = identifier.column(text)["language"] != language_id.UNDETERMINED if identifier.languages else language_id.has_letter(text)
+    return _rows(docs).filter(recognised).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -172,6 +172,11 @@ def test_pipeline_stages(spark, odd, nothing, tmp_path):
         assert len({r["doc_id"] for r in encoded}) == len(encoded)
 
 
+def test_texts_with_letters_are_kept_when_no_language_is_known(spark):
+    docs = documents(spark, [(1, ENGLISH, None), (2, "12 ñ", None), (3, "12 !!", None), (4, None, None), (5, "", None)])
+    assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_different_texts_with_null_or_equal_ids_are_all_kept(spark):
     texts = [ENGLISH, GERMAN, "one two three four five six", "seven eight nine ten eleven twelve"]
     docs = documents(spark, [(i, t, "en") for i, t in zip([None, None, 7, 7], texts)] + [(8, texts[2], "en"), (None, texts[0], "en")])
