@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
@@ -71,9 +72,8 @@ class _Block:
         self.sizes.append(len(words))
         self.tokens.extend(map(self.numbers.__getitem__, words))
 
-    def row(self, role: int, kind: pa.DataType) -> pa.RecordBatch:
+    def row(self, number: int, role: int, kind: pa.DataType) -> pa.RecordBatch:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers)).view(np.int64)
-        number = xxhash.xxh64_intdigest(repr((role, self.ids[:1], len(self.tokens))).encode() + hashes.tobytes()) >> 1
         ids = pa.ListArray.from_arrays(pa.array([0, len(self.ids)], pa.int32()), pa.array(self.ids, kind))
         packed = [pa.array([_pack(np.array(x, np.int32))]) for x in (self.sizes, self.tokens)]
         numbers = [pa.array([x]) for x in (number, role, len(self.tokens))]
@@ -84,6 +84,8 @@ BLOCK_FIELDS = ["block", "role", "n", "ids", "sizes", "tokens", "words"]
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks numbered by partition and place in it, so that equal documents in two partitions stay apart."""
+    numbers = itertools.count(TaskContext.get().partitionId() << 32)
     blocks: dict[int, _Block] = defaultdict(_Block)
     kind = None
     for batch in batches:
@@ -91,9 +93,9 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, role in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
             blocks[role].add(doc_id, text.as_buffer().to_pybytes() if text.is_valid else b"")
             if len(blocks[role].tokens) >= BLOCK_TOKENS:
-                yield blocks.pop(role).row(role, kind)
+                yield blocks.pop(role).row(next(numbers), role, kind)
     for role, block in blocks.items():
-        yield block.row(role, kind)
+        yield block.row(next(numbers), role, kind)
 
 
 class _Counted:

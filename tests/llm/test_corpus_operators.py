@@ -97,6 +97,12 @@ def test_language_model_against_plain_counts(spark, odd, nothing):
     assert language_model.score_texts(nothing, "doc_id", "text", F.lit(False)).count() == 0
 
 
+def test_language_model_on_a_table_loaded_twice(spark):
+    docs = documents(spark, [(1, ENGLISH, "en"), (2, GERMAN, "de")])
+    scores = language_model.score_texts(docs.union(docs), "doc_id", "text", F.col("doc_id") == 2).collect()
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in scores) == {(1, 11): 2, (2, 11): 2}
+
+
 def test_toxicity_on_held_out_rows(spark, nothing):
     choose = random.Random(2)
     rows = []
