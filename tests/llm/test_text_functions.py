@@ -1,10 +1,13 @@
 """The functions that run inside tasks, against brute force and exact round trips on made-up texts."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import random
 import re
 import urllib.parse
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +62,51 @@ def test_secrets_are_found_under_layers(layers):
     assert "hunter2" not in secret_scan.mask(text, [{"start": start, "end": end}])
 
 
+def base64_of(data):
+    return base64.b64encode(data).decode()
+
+
+# Fills more than one line of base64, also when compressed.
+FILLING = " ".join(f"{n * n * 7919 % 10007}" for n in range(60)).encode()
+BODY = FILLING + b" " + PLAIN.encode() + b" " + FILLING
+
+
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        base64_of(gzip.compress(gzip.compress(BODY))),
+        base64_of(bz2.compress(lzma.compress(BODY))),
+        urllib.parse.quote(gzip.compress(BODY)),
+        repr(gzip.compress(BODY)),
+        "".join(f"\\x{b:02x}" for b in zlib.compress(BODY)),
+        base64.encodebytes(BODY).decode(),
+        base64.encodebytes(gzip.compress(BODY)).decode().replace("\n", "\r\n"),
+        base64_of(b"\x01" + BODY),
+        base64_of(b"\xff" + BODY),
+        base64_of(PLAIN.encode("utf-16")),
+        base64_of(gzip.compress(PLAIN.encode("utf-16-be"))),
+        base64_of(gzip.compress(FILLING) + gzip.compress(BODY)),
+        base64_of(gzip.compress(PLAIN.encode())[:-8] + bytes(8)),  # a checksum made wrong for the test
+        base64_of(bz2.compress(PLAIN.encode())[:-4] + bytes(4)),
+        base64_of(b"x^2 " + PLAIN.encode()),
+    ],
+)
+def test_secrets_are_found_in_layers_of_bytes(hidden):
+    text = f"é\n{hidden} end"
+    found = [f for f in secret_scan.scan(text) if f[0] == "assign"]
+    assert found and all(2 <= start < end <= 3 + len(hidden) for _, start, end, _ in found)
+    masked = secret_scan.mask(text, [{"start": s, "end": e} for _, s, e, _ in found])
+    assert not [f for f in secret_scan.scan(masked) if f[0] == "assign"]
+
+
+def test_large_contents_compressed_twice(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE", 1000)
+    noise = base64_of(random.Random(7).randbytes(9000))
+    body = "\n".join(noise[i : i + 15] for i in range(0, len(noise), 15)) + f"\n{PLAIN}\n" + base64.encodebytes(BODY).decode()
+    found = secret_scan.scan(base64_of(gzip.compress(gzip.compress(body.encode()))))
+    assert [f[0] for f in found] == ["assign"]
+
+
 def test_plain_secrets():
     text = f"{PLAIN} AKIA{'B' * 14} {'0af9' * 4} token=short secret: token:abcdefghijkl"
     assert [(k, text[a:b]) for k, a, b, _ in secret_scan.scan(text)] == [
