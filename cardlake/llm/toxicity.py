@@ -6,8 +6,9 @@ Kneser-Ney counts both classes share. So a rare expression, and one that neither
 the same probability from both, and only letters typical of one class tell them apart.
 
 A word's evidence is the difference of its log-likelihoods under the two models, divided by its length. A document
-is judged by its strongest words and by the mean of all, with weights fitted to the labels, because a few insults in a
-long text make it toxic.
+is judged by its strongest words, by the share of words with strong evidence and by the mean of all, because a few insults in
+a long text make it toxic. The weights are fitted to the labels on documents left out of the n-gram counts, where evidence
+is as strong as in new texts.
 """
 
 from __future__ import annotations
@@ -18,19 +19,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.tables import settle
+
 #: Letters in the longest n-gram, the last one being predicted; "_" stands for the start and end of a word.
 ORDER = 5
 DISCOUNT = 0.75
-#: N-grams in fewer words of a class than this count only for the shared contexts.
-LEAST_SEEN = 3
+#: Log-likelihood ratio of a whole word from which its evidence is strong.
+STRONG = 3.5
+#: Parts of the labelled documents; each is judged by counts of the others when the weights are fitted.
+FOLDS = 3
 #: Labelled documents that the models are fitted on at most; of more, a share is taken by a hash of the text.
 MOST_FITTED = 20_000
 #: Word scores that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
-CLASSES = ("ordinary", "toxic")
+#: Columns of n-gram counts: ordinary and toxic for each fold.
+COUNTS = [f"{c}_{fold}" for fold in range(FOLDS) for c in ("ordinary", "toxic")]
+FEATURES = ("top", "second", "share", "mean")
 
 
 def grams_of(word: str) -> list[str]:
@@ -39,19 +47,19 @@ def grams_of(word: str) -> list[str]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per n-gram, in how many words of ordinary and toxic documents it occurs; a document counts each word once."""
+    """Per n-gram, in how many words of each fold's ordinary and toxic documents it occurs; a document counts each word once."""
     for batch in batches:
-        words = (Counter(), Counter())
-        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            words[toxic].update(set(text.as_py().lower().split()))
-        grams = (Counter(), Counter())
+        words = [Counter() for _ in COUNTS]
+        for text, toxic, fold in zip(batch.column(0), *(batch.column(k).to_pylist() for k in (1, 2))):
+            words[2 * fold + toxic].update(set(text.as_py().lower().split()))
+        grams = [Counter() for _ in COUNTS]
         for counts, of_class in zip(grams, words):
             for word, n in of_class.items():
                 for gram in grams_of(word):
                     counts[gram] += n
-        names = list(grams[0] | grams[1])
+        names = list(set().union(*grams))
         yield pa.record_batch(
-            [pa.array(names, pa.string()), *(pa.array([c[g] for g in names], pa.int64()) for c in grams)], names=["gram", *CLASSES]
+            [pa.array(names, pa.string()), *(pa.array([c[g] for g in names], pa.int64()) for c in grams)], names=["gram", *COUNTS]
         )
 
 
@@ -85,7 +93,7 @@ def log_ratios(counts: list[tuple[str, int, int]]) -> dict[str, float]:
     The entry of a context holds for every letter that neither class has seen after it; without one the two are equal.
     """
     shared = SharedBackoff([g for g, *_ in counts])
-    seen = [{g: n for g, *c in counts if (n := c[k]) >= LEAST_SEEN} for k in (0, 1)]
+    seen = [{g: n for g, *c in counts if (n := c[k])} for k in (0, 1)]
     total, kinds = (defaultdict(int), defaultdict(int)), (defaultdict(int), defaultdict(int))
     for k in (0, 1):
         for g, n in seen[k].items():
@@ -108,25 +116,30 @@ class WordEvidence(dict):
 
     def __init__(self, ratios: dict[str, float]):
         super().__init__()
-        self.ratios = ratios
+        self.ratios, self.strong = ratios, set()
 
     def __missing__(self, word: str) -> float:
         get = self.ratios.get
-        value = sum(r if (r := get(g)) is not None else get(g[:-1], 0.0) for g in grams_of(word)) / (len(word) + 1)
-        self[word] = value
+        total = sum(r if (r := get(g)) is not None else get(g[:-1], 0.0) for g in grams_of(word))
+        if total > STRONG:
+            self.strong.add(word)
+        self[word] = value = total / (len(word) + 1)
         return value
 
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        """The strongest and second strongest word evidence, 0 at least, and the mean over the text; zeros without words."""
+    def features(self, text: str | None) -> tuple[float, float, float, float]:
+        """The strongest and second strongest word evidence, 0 at least, the log of 1 plus the percentage of words with strong
+        evidence, and the mean over the text; zeros without words."""
         if len(self) > REMEMBERED:
             self.clear()
+            self.strong.clear()
         words = (text or "").lower().split()
         if not words:
-            return 0.0, 0.0, 0.0
+            return 0.0, 0.0, 0.0, 0.0
         values = list(map(self.__getitem__, words))
         strongest = max(values)
         second = max((v for v in values if v < strongest), default=0.0)
-        return max(strongest, 0.0), max(second, 0.0), sum(values) / len(values)
+        share = math.log1p(100 * sum(map(self.strong.__contains__, words)) / len(words))
+        return max(strongest, 0.0), max(second, 0.0), share, sum(values) / len(values)
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
@@ -149,24 +162,38 @@ class ToxicityModel:
         rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
         share = most_fitted / max(most_fitted, rows.count())
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        grams = rows.mapInArrow(_count_grams, "gram string, ordinary long, toxic long").groupBy("gram").agg(*(F.sum(c).alias(c) for c in CLASSES))
-        counts = [tuple(r) for r in grams.collect()]
-        self.ratios = spark.sparkContext.broadcast(log_ratios(counts) if counts else {})
-        examples = rows.select("toxic", self._features(F.col("text")).alias("f")).toPandas()
-        x = np.array([[f["top"], f["second"], f["mean"]] for f in examples["f"]]).reshape(-1, 3)
-        self.weights = fit_weights(x, examples["toxic"].to_numpy(float)).tolist() if examples["toxic"].nunique() == 2 else [0.0, 0.0, 0.0, -5.0]
-
-    def _features(self, text: Column) -> Column:
-        ratios, known = self.ratios, {}
+        rows = settle(rows.withColumn("fold", F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(FOLDS)).cast("int")), "toxicity")
+        columns = ", ".join(f"{c} long" for c in COUNTS)
+        grams = rows.mapInArrow(_count_grams, f"gram string, {columns}").groupBy("gram").agg(*(F.sum(c).alias(c) for c in COUNTS))
+        counts = [tuple(r) for r in grams.toLocalIterator()]
+
+        def share_ratios(left_out: int | None = None) -> Broadcast:
+            used = [1 + k for k in range(len(COUNTS)) if k // 2 != left_out]
+            sums = ((c[0], sum(c[k] for k in used[::2]), sum(c[k] for k in used[1::2])) for c in counts)
+            return spark.sparkContext.broadcast(log_ratios([c for c in sums if c[1] or c[2]]) if counts else {})
+
+        examples = []
+        for fold in range(FOLDS):
+            ratios = share_ratios(fold)
+            examples += rows.filter(F.col("fold") == fold).select("toxic", self._features(F.col("text"), ratios).alias("f")).collect()
+            ratios.unpersist()
+        self.ratios = share_ratios()
+        x = np.array([tuple(e["f"]) for e in examples]).reshape(-1, len(FEATURES))
+        labels = np.array([e["toxic"] for e in examples], float)
+        self.weights = fit_weights(x, labels).tolist() if len(set(labels)) == 2 else [0.0] * len(FEATURES) + [-5.0]
+
+    def _features(self, text: Column, ratios: Broadcast) -> Column:
+        known = {}
 
         def compute(texts: pa.Array) -> pa.Array:
             evidence = known.setdefault("words", WordEvidence(ratios.value))
-            found = np.array([evidence.features(t.as_py()) for t in texts]).reshape(-1, 3)
-            return pa.StructArray.from_arrays([pa.array(column) for column in found.T], ["top", "second", "mean"])
+            found = np.array([evidence.features(t.as_py()) for t in texts]).reshape(-1, len(FEATURES))
+            return pa.StructArray.from_arrays([pa.array(column) for column in found.T], list(FEATURES))
 
-        return F.arrow_udf(compute, "struct<top:double,second:double,mean:double>")(text)
+        return F.arrow_udf(compute, f"struct<{','.join(f'{name}:double' for name in FEATURES)}>")(text)
 
     def score(self, text: Column) -> Column:
         """How likely the text is labelled toxic, from 0 to 1; a null text counts as an empty one."""
-        f, (top, second, mean, constant) = self._features(text), self.weights
-        return 1 / (1 + F.exp(-(top * f["top"] + second * f["second"] + mean * f["mean"] + constant)))
+        f = self._features(text, self.ratios)
+        *weights, constant = self.weights
+        return 1 / (1 + F.exp(-(sum(w * f[name] for w, name in zip(weights, FEATURES)) + constant)))

@@ -120,6 +120,14 @@ def test_toxicity_on_held_out_rows(spark, nothing):
     assert labelled.select(untrained.score(F.col("text")).alias("p")).filter("p >= 0.7").count() == 0
 
 
+def test_labels_without_a_pattern_give_no_confident_scores(spark):
+    choose = random.Random(8)
+    texts = [" ".join("".join(choose.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(400)]
+    labelled = spark.createDataFrame([(t, int(choose.random() < 0.4)) for t in texts], "text string, toxic int")
+    model = toxicity.ToxicityModel(labelled)
+    assert labelled.select("text").withColumn("text", F.reverse("text")).filter(model.score(F.col("text")) >= 0.7).count() <= 4
+
+
 def test_text_statistics_by_brute_force(spark, odd):
     choose = random.Random(6)
     texts = ["".join(choose.choices(["a", "b ", " ", "\n", "\t", "#", "c d e f g ", "a\n"], k=choose.randint(0, 40))) for _ in range(300)]
