@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import bpe, decontamination, language_id, language_model, quality_rules, secret_scan, simhash, token_counts, toxicity
+from cardlake.llm import bpe, decontamination, hard_negatives, jaccard_join, language_id, language_model, lexical_search
+from cardlake.llm import quality_rules, secret_scan, simhash, token_counts, toxicity
 from cardlake.llm.tables import fold, read_text_table, settle
 from cardlake.session import run_folder
 
@@ -72,6 +73,27 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of distinct three-word shingles in each document and the smallest id among documents that share nine tenths of them."""
+    return jaccard_join.similar_documents(read_text_table(spark, source_dir, "documents"))
+
+
+def benchmark_item_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    index = lexical_search.build_index(read_text_table(spark, source_dir, "documents"))
+    return lexical_search.search(index, read_text_table(spark, source_dir, "benchmark"))
+
+
+def embedding_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every hundredth vector and its nearest ones of the same label, those of other labels that come almost as near.
+
+    One vector in seven gets the next label first, so that close vectors of different labels occur.
+    """
+    vectors = read_text_table(spark, source_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), is_anchor=lambda i: i % 100 == 0)
+
+
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 
