@@ -6,7 +6,8 @@ share. Then their sizes are close, and few shingles belong to one of them only:
 A parity sketch is a row of bits. Each shingle flips one of them, so shingles that two sets share cancel out, and the bits in
 which two sketches differ are at most as many as the shingles that only one set has. The sketch of a band is cut into
 ``d + 1`` words of 64 bits. As ``d`` differences can't reach all words, linked documents have at least one word in common, and a
-join on the words finds them. A second sketch of fixed length tells most other pairs apart right there.
+join on the words finds them. Going round in a circle, there is even one such word from which on the first two words
+differ in one bit at most, the first three in two, and so on. The words that follow tell most other pairs apart right there.
 
 What remains forms clusters, in which the sets themselves are compared. Equal sets are merged first, and neither step emits
 all pairs of a group: each member is linked to one member of every component that it touches. Clusters too large for one
@@ -16,7 +17,7 @@ task are cut into blocks, and each pair of blocks is compared in a task of its o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from cardlake.llm.words import word_numbers
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 #: Each size band ends at this multiple of its start, or a little later.
 BAND = 1.5
-#: Words of 64 bits in the sketch of fixed length; known words kept by a task; shingles in one block of a cluster.
-CHECK_WORDS, KNOWN_WORDS, BLOCK_SHINGLES = 4, 1 << 20, 1 << 21
+#: Words of a sketch compared after the common one; hashes of text words kept by a task; shingles in one block of a cluster.
+FOLLOWING, KNOWN_WORDS, BLOCK_SHINGLES = 3, 1 << 20, 1 << 21
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -77,37 +78,38 @@ def size_bands(least: int, whole: int) -> Iterator[tuple[int, int, int]]:
         start = last + 1
 
 
-def _parity(shingles: np.ndarray, words: int) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     """The sketch of so many 64-bit words: each bit tells whether an odd number of shingles falls on it."""
     bits = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
-def sketch(shingles: np.ndarray, least: int, whole: int) -> tuple[np.ndarray, bytes]:
-    """The keys under which a set meets others, and its sketch of fixed length."""
-    keys, n = [np.zeros(0, np.uint64)], len(shingles)
-    for band, (start, last, apart) in enumerate(size_bands(least, whole)):
-        if start > n:
-            break
-        if whole * last >= least * n:  # the band that the set is in, and the one below if a smaller set there may be linked to it
-            words = _parity(_mixed(shingles + MIX[1]), apart + 1)
-            keys.append(_mixed(words + _mixed(np.arange(apart + 1, dtype=np.uint64) + np.uint64(band << 40))))
-    return np.concatenate(keys), _parity(shingles, CHECK_WORDS).tobytes()
+def band_sketches(shingles: np.ndarray, least: int, whole: int) -> list[tuple[int, np.ndarray]]:
+    """The set's sketch for its size band, and for the band below if a smaller set there may be linked to it."""
+    bands = takewhile(lambda band: band[0] <= len(shingles), size_bands(least, whole))
+    return [(start, parity_sketch(shingles, apart + 1)) for start, last, apart in bands if whole * last >= least * len(shingles)]
 
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch], size: int, least: int, whole: int) -> Iterator[pa.RecordBatch]:
     words = WordHashes()
     for batch in batches:
-        sizes, digests, keys, checks = [], [], [], []
+        sizes, digests, sketches = [], [], []
         for text in batch.column(2):
             shingles = shingle_set(text.as_buffer().to_pybytes() if text.is_valid else None, size, words)
-            found, check = sketch(shingles, least, whole)
             sizes.append(len(shingles))
             digests.append(xxhash.xxh128_digest(shingles.tobytes()))
-            keys.append(found.view(np.int64))
-            checks.append(check)
-        columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(checks, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n", "digest", "keys", "checks"])
+            sketches.append([{"band": band, "words": found.view(np.int64)} for band, found in band_sketches(shingles, least, whole)])
+        kinds = pa.list_(pa.struct({"band": pa.int64(), "words": pa.list_(pa.int64())}))
+        columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, kinds)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n", "digest", "sketches"])
+
+
+def _key_words(sets: DataFrame) -> DataFrame:
+    """A row for each word of each sketch: a key made from its band, place and bits, and the words that follow it in the circle."""
+    words = sets.select("id", "n", F.explode("sketches").alias("s")).select("id", "n", "s.*")
+    placed = words.select("id", "n", "band", "words", F.posexplode("words").alias("place", "word"))
+    after = [F.when(F.size("words") > i, F.get("words", (F.col("place") + i) % F.size("words"))).otherwise(0).alias(f"after{i}") for i in range(1, FOLLOWING + 1)]
+    return placed.select(F.xxhash64("band", "place", "word").alias("key"), "id", "n", *after)
 
 
 def spanning_links(size: int, near: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
@@ -129,7 +131,7 @@ def spanning_links(size: int, near: Callable[[int], np.ndarray]) -> list[tuple[i
 
 
 def _link_keys(batches: Iterator[pa.RecordBatch], least: int, whole: int) -> Iterator[pa.RecordBatch]:
-    """Links among sets with the same key whose sizes and sketches allow it; the rows come sorted by key."""
+    """Links among sets with the same key whose sizes and following words allow it; the rows come sorted by key."""
     held = None
     for batch in _with_end(batches):
         if batch is not None:
@@ -143,11 +145,14 @@ def _link_keys(batches: Iterator[pa.RecordBatch], least: int, whole: int) -> Ite
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
         sizes = np.diff(np.r_[starts, len(keys)])
         ids, n = part.column("id").to_numpy(), part.column("n").to_numpy()
-        checks = np.frombuffer(b"".join(part.column("checks").to_pylist()), np.uint64).reshape(-1, CHECK_WORDS)
+        after = [part.column(f"after{i}").to_numpy().view(np.uint64) for i in range(1, FOLLOWING + 1)]
 
         def may_link(a, b):
-            apart = np.bitwise_count(checks[a] ^ checks[b]).sum(axis=-1, dtype=np.int64)
-            return ((whole + least) * apart <= (whole - least) * (n[a] + n[b])) & (whole * np.minimum(n[a], n[b]) >= least * np.maximum(n[a], n[b]))
+            may, apart = whole * np.minimum(n[a], n[b]) >= least * np.maximum(n[a], n[b]), 0
+            for i, word in enumerate(after):
+                apart = apart + np.bitwise_count(word[a] ^ word[b])
+                may = may & (apart <= i + 1)
+            return may
 
         pairs = starts[sizes == 2]
         pairs = pairs[may_link(pairs, pairs + 1)]
@@ -197,7 +202,7 @@ def _link_clusters(batches: Iterator[pa.RecordBatch], size: int, least: int, who
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
-SKETCHED = "doc_id long, text_hash long, n long, digest binary, keys array<long>, checks binary"
+SKETCHED = "doc_id long, text_hash long, n long, digest binary, sketches array<struct<band: long, words: array<long>>>"
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -218,11 +223,11 @@ def similar_documents(
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     rows = settle(texts.mapInArrow(lambda batches: _sketch_texts(batches, words_per_shingle, least, whole), SKETCHED), "jaccard-join")
-    one = [F.first(c).alias(c) for c in ("n", "keys", "checks")]
+    one = [F.first(c).alias(c) for c in ("n", "sketches")]
     sets = rows.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("source"), *one)
     sets = settle(sets.withColumn("id", F.monotonically_increasing_id()), "jaccard-join")
 
-    keyed = sets.select(F.explode("keys").alias("key"), "id", "n", "checks").repartition("key").sortWithinPartitions("key")
+    keyed = _key_words(sets).repartition("key").sortWithinPartitions("key")
     clusters = connected_components(keyed.mapInArrow(lambda batches: _link_keys(batches, least, whole), "a long, b long"), "jaccard-join")
     members = sets.join(clusters, sets["id"] == clusters["node"]).select(F.col("component").alias("cluster"), "id", "n", "source")
     placed = _in_blocks(members)

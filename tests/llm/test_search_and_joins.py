@@ -58,15 +58,16 @@ def test_no_similar_documents(spark):
     assert jaccard_join.similar_documents(documents(spark, [])).count() == 0
 
 
-def test_parity_sketches_meet_and_bound_the_difference():
+def test_parity_sketches_of_linked_sets_meet():
     choose = np.random.default_rng(3)
-    for size in (9, 13, 14, 60, 700):
+    for size in (10, 14, 20, 60, 700) * 5:
         common = choose.integers(0, 2**63, size, dtype=np.uint64)
-        apart = 2 * size * 10 // 190
-        one, two = common[apart // 2 :], common[: size - (apart - apart // 2)]
-        (keys, check), (others, other) = (jaccard_join.sketch(s, 90, 100) for s in (one, two))
-        assert set(keys) & set(others)
-        assert (int.from_bytes(check) ^ int.from_bytes(other)).bit_count() <= apart
+        apart = size // 10
+        one, two = (dict(jaccard_join.band_sketches(s, 90, 100)) for s in (common[apart // 2 :], common[: size - (apart - apart // 2)]))
+        band = min(one.keys() & two.keys())
+        differ = np.bitwise_count(one[band] ^ two[band]).tolist()
+        assert sum(differ) <= apart < len(differ)
+        assert any(all(sum((differ * 2)[i : i + n]) < n for n in range(1, len(differ) + 1)) for i in range(len(differ)))
 
 
 @pytest.fixture
