@@ -14,7 +14,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -31,6 +31,8 @@ FRAGMENT = 512
 #: Rows are handled together up to about so many bytes of text or ids of tokens, so that memory doesn't grow with a batch.
 AT_ONCE = 1 << 21
 WHITE = b" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
+#: White space so long that the pattern for words can't take it in.
+LONG_WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -121,7 +123,17 @@ class ForcedBoundaryCodec:
         ends = np.flatnonzero(self.cuts[b[:-1], b[1:]]) + 1
         ends = ends[np.diff(ends // self.fragment, prepend=0) > 0].tolist()
         fragments = (text[i:j].decode("utf-8", "replace") for i, j in zip([0, *ends], [*ends, len(text)]))
-        return b"".join(array("i", self.merges.encode_ordinary(f)).tobytes() for f in fragments)
+        return b"".join(array("i", ids).tobytes() for f in fragments for ids in self._encode_fragment(f))
+
+    def _encode_fragment(self, text: str) -> Iterator[list[int]]:
+        """Long white space is merged as the one word that it is; its last character belongs to what follows."""
+        at = 0
+        for run in LONG_WHITE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            yield self.merges.encode_ordinary(text[at : run.start()])
+            yield self.merges._encode_single_piece(text[run.start() : end])
+            at = end
+        yield self.merges.encode_ordinary(text[at:])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; all bytes are gathered at once and then cut into texts."""

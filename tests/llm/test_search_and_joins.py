@@ -64,7 +64,7 @@ def test_parity_sketches_of_linked_sets_meet():
         common = choose.integers(0, 2**63, size, dtype=np.uint64)
         apart = size // 10
         one, two = (dict(jaccard_join.band_sketches(s, 90, 100)) for s in (common[apart // 2 :], common[: size - (apart - apart // 2)]))
-        band = min(one.keys() & two.keys())
+        band = min(max(one), max(two))  # the one that the smaller set is in
         differ = np.bitwise_count(one[band] ^ two[band]).tolist()
         assert sum(differ) <= apart < len(differ)
         assert any(all(sum((differ * 2)[i : i + n]) < n for n in range(1, len(differ) + 1)) for i in range(len(differ)))

@@ -6,6 +6,7 @@ import gzip
 import lzma
 import random
 import re
+import time
 import urllib.parse
 import zlib
 
@@ -34,6 +35,14 @@ def test_forced_boundaries_give_the_ids_of_the_whole_text(fragment):
     assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == texts
 
 
+def test_two_million_blanks():
+    path = bpe.vocabulary_path()
+    with open(path, encoding="utf-8") as file:
+        codec = bpe.ForcedBoundaryCodec(file.read())
+    for text in (f"a{' ' * 2_000_000}b", "\n" * 5000 + "!", "x" + "\u2003 \t" * 3000, " " * 1000 + "<|endoftext|>" + " " * 1001 + "'s"):
+        assert np.frombuffer(codec.encode(text.encode()), np.int32).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_decoding_part_of_a_character():
     with open(bpe.vocabulary_path(), encoding="utf-8") as file:
         codec = bpe.ForcedBoundaryCodec(file.read())
@@ -107,6 +116,24 @@ def test_large_contents_compressed_twice(monkeypatch):
     assert [f[0] for f in found] == ["assign"]
 
 
+@pytest.mark.parametrize("before", range(940, 1010, 3))
+def test_secrets_across_the_end_of_a_piece(monkeypatch, before):
+    monkeypatch.setattr(secret_scan, "PIECE", 1000)
+    monkeypatch.setattr(secret_scan, "MADE", 64)
+    text = ("lorem " * 200)[:before] + " password   =   hunter2hunter2x " + "dolor " * 300
+    assert [f[0] for f in secret_scan.scan(base64_of(gzip.compress(text.encode())))] == ["assign"]
+
+
+def test_many_secrets_in_one_layer_take_time_in_proportion():
+    def took(n):
+        text = base64_of("".join(f"é token={i:012d} " for i in range(n)).encode())
+        start = time.process_time()
+        assert len(secret_scan.scan(text)) >= n
+        return time.process_time() - start
+
+    assert took(40_000) < 8 * took(10_000) + 1
+
+
 def test_plain_secrets():
     text = f"{PLAIN} AKIA{'B' * 14} {'0af9' * 4} token=short secret: token:abcdefghijkl"
     assert [(k, text[a:b]) for k, a, b, _ in secret_scan.scan(text)] == [
