@@ -43,10 +43,6 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 END = b"\n"
 
 
-#: Bytes of a key that are sent to its shard. With the shard's number they tell keys apart by 48 bits and more.
-KEY_BYTES = 6
-
-
 def _pack(values: np.ndarray) -> bytes:
     """Integers as compressed bytes, the lowest byte of each first, then the next ones: small numbers take little room."""
     planes = values.view(np.uint8).reshape(-1, values.itemsize).T
@@ -124,8 +120,7 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
             for shard, (start, end) in enumerate(itertools.pairwise(counted.bounds.tolist())):
                 chosen = counted.order[start:end]
                 own = counted.own[chosen] if role.as_py() else np.zeros(len(chosen), np.int64)
-                keys = (counted.keys[chosen] // np.uint64(shards)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                row = (shard, block.as_py(), int(np.searchsorted(chosen, counted.n_words)), keys.tobytes(), _pack(own.astype(np.int32)))
+                row = (shard, block.as_py(), int(np.searchsorted(chosen, counted.n_words)), counted.keys[chosen].tobytes(), _pack(own.astype(np.int32)))
                 yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row))], ASKED)
 
 
@@ -135,9 +130,7 @@ ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("n_words", pa.
 def _answer(asked: pa.Table) -> pa.Table:
     """The training totals of each block's keys in one shard; the first row also has the number of distinct trained words."""
     own = [_unpack(x, np.int32) for x in asked.column("own").to_pylist()]
-    keys = np.zeros((sum(map(len, own)), 8), np.uint8)
-    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(asked.column("keys").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-    distinct, at = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    distinct, at = np.unique(np.frombuffer(b"".join(asked.column("keys").to_pylist()), np.uint64), return_inverse=True)
     totals = np.bincount(at, np.concatenate(own), len(distinct)).astype(np.int64)
     ends = np.cumsum([0, *map(len, own)])
     is_word = np.zeros(len(distinct), bool)
