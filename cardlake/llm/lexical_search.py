@@ -26,7 +26,7 @@ from cardlake.llm.tables import settle
 from cardlake.llm.words import word_numbers
 
 #: Postings in a block; terms in a shard, about; queries searched together in a shard.
-BLOCK, SHARD_TERMS, QUERIES = 128, 1 << 22, 500
+BLOCK, SHARD_TERMS, QUERIES = 128, 1 << 21, 500
 #: Documents looked at in the first step of a search; each further step takes twice as many.
 FIRST_STEP = 512
 #: Stands for a null id, which comes after all others.

@@ -18,10 +18,12 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from hashlib import blake2b
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,8 +53,9 @@ LONGEST_START = 6
 NO_BYTE = re.compile("[\ud800-\udc7f\udd00-\udfff]")
 #: Bytes of compressed data read at once, and of its contents made at once.
 READ, MADE = 1 << 12, 1 << 16
-#: Decompressed data is searched in pieces of about this many bytes, cut at white space.
-PIECE = 1 << 22
+#: Decompressed data is searched in pieces of about this many bytes, cut at white space. A piece that ends at a space is
+#: continued from so many bytes before the marks that may stand between a name and its value.
+PIECE, NAME = 1 << 22, 64
 
 Locate = Callable[[int, int], tuple[int, int]]
 #: Its name, its text, where a part of it comes from, and where all of it does.
@@ -179,8 +182,9 @@ def _pieces(read: Callable[[], Iterator[bytes]], left: list[int]) -> Iterator[by
             return
         first = False
         if cut := _cut(bytes(carried)):
-            yield bytes(carried[:cut])
-            del carried[:cut]
+            piece = bytes(carried[:cut])
+            yield piece
+            del carried[: cut if piece.endswith(b"\n") else max(len(piece.rstrip(b" \"':=")) - NAME, 0)]
         wanted = max(PIECE, 2 * len(carried))
     if carried:
         yield bytes(carried)
@@ -208,6 +212,15 @@ def _base64_runs(m: re.Match) -> Iterator[list[tuple[int, int]]]:
         i = end
 
 
+def _byte_places(text: str, wide: bool = False) -> Sequence[int]:
+    """Where each character of ``text`` and its end lie in UTF-8, or in UTF-16 if ``wide``. Lone surrogates stand for one byte in UTF-8."""
+    if text.isascii():
+        return range(0, (len(text) + 1) * (1 + wide), 1 + wide)
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    widths = np.where(points > 0xFFFF, 4, 2) if wide else np.where(points >> 11 == 27, 1, 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
+    return np.r_[0, np.cumsum(widths)]
+
+
 def _base64_layers(text: str, locate: Locate) -> Iterator[Layer]:
     for m in BASE64.finditer(text):
         for lines in _base64_runs(m):
@@ -218,10 +231,10 @@ def _base64_layers(text: str, locate: Locate) -> Iterator[Layer]:
                 continue
             inner = data.decode("utf-8", "surrogateescape")
             offsets = [0, *accumulate(b - a for a, b in lines)]
+            places = cache(partial(_byte_places, inner))
 
-            def inside(a: int, b: int, lines=lines, offsets=offsets, inner=inner) -> tuple[int, int]:
-                first = len(inner[:a].encode("utf-8", "surrogateescape")) * 4 // 3
-                last = -(-len(inner[:b].encode("utf-8", "surrogateescape")) * 4 // 3)
+            def inside(a: int, b: int, lines=lines, offsets=offsets, places=places) -> tuple[int, int]:
+                first, last = int(places()[a]) * 4 // 3, -(-int(places()[b]) * 4 // 3)
                 i, j = (min(max(k, 0), len(lines) - 1) for k in (bisect_right(offsets, first) - 1, bisect_left(offsets, last) - 1))
                 return locate(lines[i][0] + first - offsets[i], min(lines[j][1], lines[j][0] + last - offsets[j]))
 
@@ -232,8 +245,10 @@ def _byte_layers(text: str, locate: Locate, whole: tuple[int, int]) -> Iterator[
     """Compressed data and UTF-16 text in a decoded layer."""
     data = NO_BYTE.sub("?", text).encode("utf-8", "surrogateescape")
 
+    own_places = cache(partial(_byte_places, text))
+
     def characters(n: int) -> int:
-        return min(len(data[:n].decode("utf-8", "surrogateescape")), len(text))
+        return min(bisect_left(own_places(), n), len(text))
 
     at = 0
     while m := COMPRESSED.search(data, at):
@@ -252,9 +267,10 @@ def _byte_layers(text: str, locate: Locate, whole: tuple[int, int]) -> Iterator[
     if b"\0" in data:
         for kind in ("utf-16-le", "utf-16-be"):
             inner = data[: len(data) // 2 * 2].decode(kind, "surrogatepass")
+            places = cache(partial(_byte_places, inner, wide=True))
 
-            def inside(a: int, b: int, kind=kind, inner=inner) -> tuple[int, int]:
-                return locate(*(characters(len(inner[:i].encode(kind, "surrogatepass"))) for i in (a, b)))
+            def inside(a: int, b: int, places=places) -> tuple[int, int]:
+                return locate(*(characters(int(places()[i])) for i in (a, b)))
 
             yield kind, inner, inside, whole
 
@@ -274,9 +290,11 @@ def _inner_layers(text: str, locate: Locate, whole: tuple[int, int] | None) -> I
 def scan(text: str) -> list[tuple[str, int, int, str]]:
     """Every finding as kind, start, end and layer, by start and kind; the layer of plain findings is ''.
 
-    Positions count characters of ``text``; ends are exclusive. A place found plainly is not repeated for inner layers.
+    Positions count characters of ``text``; ends are exclusive. A place found plainly is not repeated for inner layers. Where
+    several inner layers hold the same credential at places that lie within each other, the widest place is reported.
     """
     found: dict[tuple[str, int, int], str] = {}
+    written: dict[tuple[str, str], list[tuple[int, int]]] = {}
     seen = set()
     work = deque([("", text, lambda a, b: (a, b), None)])
     while work:
@@ -286,10 +304,18 @@ def scan(text: str) -> list[tuple[str, int, int, str]]:
             continue
         seen.add(place)
         for kind, start, end in find_credentials(layer):
-            found.setdefault((kind, *locate(start, end)), path)
+            at = locate(start, end)
+            if found.setdefault((kind, *at), path):
+                written.setdefault((kind, layer[start:end]), []).append(at)
         for name, inner, *places in _inner_layers(layer, locate, whole):
             if inner:
                 work.append((f"{path}>{name}".lstrip(">"), inner, *places))
+    for (kind, _), places in written.items():
+        reach = -1
+        for start, end in sorted(set(places), key=lambda p: (p[0], -p[1])):
+            if end <= reach:
+                found.pop((kind, start, end), None)
+            reach = max(reach, end)
     return sorted(((*k, path) for k, path in found.items()), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
