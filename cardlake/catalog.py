@@ -510,6 +510,14 @@ def daily_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_command([source_dir, os.path.join(run, "lake"), os.path.join(run, "warehouse"), RUN_DATE.isoformat()], spark)
 
 
+def past_day_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first day's warehouse table, rebuilt a day later by the command from the snapshots stored on that day."""
+    run = run_folder(spark, "past_day_rebuild")
+    lake, warehouse = os.path.join(run, "lake"), os.path.join(run, "warehouse")
+    jdbc.ingest_tables(spark, _sources(spark, source_dir), lake, RUN_DATE)
+    return run_command([source_dir, lake, warehouse, NEXT_DATE.isoformat(), "--days-back", "1"], spark)
+
+
 def warehouse_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five reports answered from the warehouse table, which is stored once."""
     return reports.report_mart(wide_table_by_card(spark, source_dir))

@@ -29,12 +29,12 @@ def store(history: DataFrame, root: str, as_of: _dt.date) -> None:
 
 
 def load(spark: SparkSession, root: str, as_of: _dt.date) -> DataFrame:
-    return files.read_partition_folder(spark, root, VERSION_COLUMN, as_of)
+    return files.read_date_partition(spark, root, as_of, VERSION_COLUMN)
 
 
 def merge_into(spark: SparkSession, root: str, snapshot: DataFrame, as_of: _dt.date, key: str = "id") -> None:
     """Merge ``snapshot`` (taken on ``as_of``) into the newest stored history before that date."""
-    earlier = [d for d in files.list_date_partitions(spark, root, VERSION_COLUMN) if d < as_of]
+    earlier = [d for d in files.list_date_partitions(spark, root) if d < as_of]
     if not earlier:
         store(start(snapshot, as_of), root, as_of)
         return

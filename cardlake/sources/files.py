@@ -3,10 +3,9 @@
 Replacement is always done by Spark's own commit protocol, never by deleting
 folders by hand:
 
-* Date partitions (``<root>/<name>/run_date=<D>/``) are replaced as whole
-  folders, also by an empty frame, and other dates are untouched. A run that
-  stops part-way leaves a date that fails to read, never a mix; running it
-  again replaces the date.
+* Date partitions (``<root>/<name>/run_date=<D>/``) are replaced as a whole,
+  also by an empty frame, and other dates are untouched. A run that stops
+  part-way leaves the date as it was (see :mod:`cardlake.sources.copies`).
 * Whole folders (extracts) use ``mode("overwrite")``; readers ignore the
   hidden ``_temporary`` folder of an attempt that never committed.
 """
@@ -19,6 +18,9 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.sources import copies
+from cardlake.sources.copies import hadoop_path
+
 DATE_COLUMN = "run_date"
 
 
@@ -37,15 +39,18 @@ def write_partition_folder(
 def write_date_partition(
     df: DataFrame, root: str, day: _dt.date, date_column: str = DATE_COLUMN, n_files: int | None = None, fmt: str = "parquet"
 ) -> None:
-    """Replace the ``day`` partition of the table at ``root`` with ``df``; other days stay."""
-    write_partition_folder(df, root, date_column, day, n_files, fmt)
+    """Replace the ``day`` partition of the table at ``root`` with ``df``; other days stay.
+
+    Until all of ``df`` is written, readers get the day's earlier rows.
+    """
+    copies.replace_partition(df.repartition(n_files) if n_files is not None else df, root, date_column, day.isoformat(), fmt)
 
 
 def read_date_partition(
     spark: SparkSession, root: str, day: _dt.date, date_column: str = DATE_COLUMN, fmt: str = "parquet"
 ) -> DataFrame:
-    """Rows of one date partition, without the partition column; a date that was never written is an error."""
-    return read_partition_folder(spark, root, date_column, day, fmt)
+    """Rows of one date partition, without the partition column; a date whose write was never finished is an error."""
+    return copies.read_partition(spark, root, date_column, day.isoformat(), fmt)
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, day: _dt.date) -> int:
@@ -118,10 +123,11 @@ def read_orc(spark: SparkSession, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write partitioned by ``by``; a rewrite replaces only the partitions it writes.
 
-    NULL keys form their own partition (Spark's default partition name).
+    The rows of a partition are brought together first, so that it gets few files; Spark splits a large partition and
+    merges small ones by their size. NULL keys form their own partition (Spark's default partition name).
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, by)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .format(fmt)
@@ -134,15 +140,9 @@ def _partition_path(root: str, column: str, value) -> str:
     return os.path.join(root, f"{column}={text}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def list_partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column`` for which a partition folder exists under ``root`` (a listing, no scan)."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     prefix = f"{column}="
@@ -155,12 +155,13 @@ def list_partition_values(spark: SparkSession, root: str, column: str) -> list[s
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` was completed: Spark then leaves a _SUCCESS file."""
-    fs, marker = _fs(spark, os.path.join(path, "_SUCCESS"))
+    fs, marker = hadoop_path(spark, os.path.join(path, "_SUCCESS"))
     return fs.exists(marker)
 
 
-def list_date_partitions(spark: SparkSession, root: str, column: str) -> list[_dt.date]:
-    return [_dt.date.fromisoformat(v) for v in list_partition_values(spark, root, column)]
+def list_date_partitions(spark: SparkSession, root: str) -> list[_dt.date]:
+    """The dates whose partition under ``root`` was completely written."""
+    return sorted(map(_dt.date.fromisoformat, copies.current_copies(spark, root)))
 
 
 def read_partition_folder(spark: SparkSession, root: str, column: str, value, fmt: str = "parquet") -> DataFrame:

@@ -20,7 +20,7 @@ def test_rerun_replaces_the_day_and_a_missing_source_stops_it(spark, tmp_path):
     assert sorted(map(tuple, command.main(arguments, spark).collect())) == first
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         command.main([str(tmp_path / "nothing"), *arguments[1:3], "2019-11-02"], spark)
-    assert files.list_date_partitions(spark, str(tmp_path / "warehouse" / "wide_by_card"), "run_date") == [dt.date(2019, 11, 1)]
+    assert files.list_date_partitions(spark, str(tmp_path / "warehouse" / "wide_by_card")) == [dt.date(2019, 11, 1)]
 
 
 def test_keys_of_the_extract_follow_ids_and_secret(spark):
