@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardlake.command import main as run_command
 from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, merchants, models, quality, reports
 from cardlake.operators import snapshots
-from cardlake.plans import daily, history, store
+from cardlake.plans import buckets, daily, history, store
 from cardlake.rules import AS_WRITTEN, CORRECTED
 from cardlake.schemas import RAW_SCHEMAS, TRANSACTION_COLUMNS
 from cardlake.session import run_folder
@@ -523,6 +523,15 @@ def warehouse_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_mart(wide_table_by_card(spark, source_dir))
 
 
+def bucketed_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same five reports from cards and transactions stored in common buckets, which join without a shuffle."""
+    root = run_folder(spark, "bucketed_report_mart")
+    database = f"mart_{os.path.basename(root)}"
+    tables = read_tables(spark, source_dir, *SOURCE_TABLES)
+    buckets.store_buckets(*tables, root, database, int(spark.conf.get("spark.sql.shuffle.partitions")), AS_WRITTEN.at(RUN_DATE))
+    return reports.report_mart(buckets.wide_from_buckets(spark, database))
+
+
 def pseudonymous_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The warehouse rows for analysts, written without ids or personal details.
 
