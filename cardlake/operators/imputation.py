@@ -1,10 +1,8 @@
 """Filling invalid home coordinates with the median of the valid ones.
 
-The median is exact without gathering the column anywhere: an approximate
-quantile sketch (bounded memory per task) brackets the middle ranks, one
-aggregate counts the values below the bracket, and only the distinct values
-inside the narrow bracket, with their counts, reach the driver. The bracket is
-widened and the step repeated in the rare case the sketch missed.
+The median is exact without gathering the column anywhere. Each round counts the values between two bounds in a fixed
+number of bins and goes on within the bin that holds the middle rank, until that bin holds one value only. So the
+driver gets the same small number of rows each round, however many values there are.
 """
 
 from __future__ import annotations
@@ -12,10 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
+BINS = 1000
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = SKETCH_ACCURACY) -> float | None:
+def value_at_rank(values: DataFrame, rank: int, bins: int = BINS) -> float:
+    """The value at ``rank`` (from 0) of the column v in ascending order; it holds no NULL and no NaN.
+
+    Every round splits the smallest from the largest value left, and bins are equally wide, so the rounds are few.
+    """
+    infinity = float("inf")
+    while True:
+        finite = F.when(F.abs("v") < infinity, F.col("v"))
+        low, high = values.agg(F.min(finite), F.max(finite)).first()
+        width = None if low is None or low == high else high / bins - low / bins
+        place = F.lit(0) if width is None else F.least(F.floor((F.col("v") - F.lit(low)) / F.lit(width)), F.lit(bins - 1))
+        bin_of = F.when(F.col("v") == -infinity, -1).when(F.col("v") == infinity, bins).otherwise(place).cast("int")
+        counts = values.groupBy(bin_of.alias("bin")).agg(F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        for row in sorted(counts.collect()):
+            if rank < row["n"]:
+                break
+            rank -= row["n"]
+        if row["low"] == row["high"]:
+            return row["low"]
+        values = values.filter(F.col("v").between(row["low"], row["high"]))
+
+
+def exact_median(df: DataFrame, column: str, bins: int = BINS) -> float | None:
     """The exact median of the non-NULL values of ``column``.
 
     For an even count it is the mean of the two middle values. Returns None
@@ -25,39 +45,9 @@ def exact_median(df: DataFrame, column: str, accuracy: int = SKETCH_ACCURACY) ->
     n = values.count()
     if n == 0:
         return None
-    k_lo, k_hi = (n - 1) // 2, n // 2
-    margin = 2.0 / accuracy
-    while True:
-        q_lo, q_hi = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-        if q_lo <= 0.0 and q_hi >= 1.0:
-            lo, hi = None, None
-        else:
-            bounds = values.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy).alias("b")).first()["b"]
-            lo, hi = bounds[0], bounds[1]
-        inside = values
-        below = 0
-        if lo is not None:
-            below = values.filter(F.col("v") < lo).count()
-            inside = values.filter(F.col("v").between(lo, hi))
-        counts = inside.groupBy("v").count().orderBy("v").collect()
-        total = sum(r["count"] for r in counts)
-        if below <= k_lo and below + total > k_hi:
-            return _middle(counts, below, k_lo, k_hi)
-        margin *= 8
-
-
-def _middle(counts, below: int, k_lo: int, k_hi: int) -> float:
-    seen = below
-    found = {}
-    for row in counts:
-        nxt = seen + row["count"]
-        for k in (k_lo, k_hi):
-            if k not in found and seen <= k < nxt:
-                found[k] = row["v"]
-        if len(found) == 2:
-            break
-        seen = nxt
-    return (found[k_lo] + found[k_hi]) / 2.0
+    lower = value_at_rank(values, (n - 1) // 2, bins)
+    up_to, above = values.agg(F.count_if(F.col("v") <= lower), F.min(F.when(F.col("v") > lower, F.col("v")))).first()
+    return (lower + (lower if up_to > n // 2 else above)) / 2.0
 
 
 def repair_coordinates(users_raw: DataFrame) -> DataFrame:

@@ -43,27 +43,8 @@ def user_yearly_spend(wide: DataFrame) -> DataFrame:
 
 
 def top_spender_per_year(wide: DataFrame) -> DataFrame:
-    """The user with the highest yearly total in each year; ties go to the lower user_id.
-
-    Two hash aggregates instead of a window: the best total per year, then the
-    lowest user among those at that total. The per-year table has one row per
-    calendar year, so joining it back is a broadcast of a few rows and no task
-    ever holds a whole year. NULL totals count only when a year has no other.
-    """
-    spend = user_yearly_spend(wide)
-    best = spend.groupBy(F.col("year").alias("best_year")).agg(F.max("Highest_transaction_amount").alias("best"))
-    at_best = spend.join(
-        F.broadcast(best),
-        F.col("year").eqNullSafe(F.col("best_year"))
-        & F.col("Highest_transaction_amount").eqNullSafe(F.col("best")),
-    )
-    winners = at_best.groupBy("year").agg(F.min("user_id").alias("user_id"), F.first("best").alias("amount"))
-    return winners.select(
-        "user_id",
-        "year",
-        F.col("amount").alias("Highest_transaction_amount"),
-        F.lit(1).alias("Rank"),
-    )
+    """The user with the highest yearly total in each year; ties go to the lower user_id, and NULL totals come last."""
+    return top_spenders_per_year(wide, 1)
 
 
 def top_spenders_per_year(wide: DataFrame, k: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ from cardlake.schemas import TRANSACTION_SCHEMA
 # A field after its comma, read from left to right; commas between two quotes belong to it, and a last quote
 # without a partner is an ordinary character.
 FIELD = r',((?:[^,"]++|"[^"]*+"|"(?=[^"]*+\z))*+)'
-QUOTED = r'^"(.*)"$'
+QUOTED = r'(?s)^"(.*)"\z'
 COLUMNS = tuple(f.name for f in TRANSACTION_SCHEMA.fields)
 HEADER = ",".join(COLUMNS)
 INTEGER_COLUMNS = ("client_id", "card_id", "merchant_id", "mcc")
