@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardlake.command import main as run_command
 from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, merchants, models, quality, reports
 from cardlake.operators import snapshots
-from cardlake.plans import buckets, daily, history, store
+from cardlake.plans import buckets, daily, history, store, updates
 from cardlake.rules import AS_WRITTEN, CORRECTED
 from cardlake.schemas import RAW_SCHEMAS, TRANSACTION_COLUMNS
 from cardlake.session import run_folder
@@ -464,7 +464,8 @@ def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame
 
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual each transaction is for its card and user."""
-    return models.transaction_anomaly_scores(_wide(spark, source_dir))
+    inputs = _wide(spark, source_dir).select(*models.ANOMALY_INPUTS)
+    return models.transaction_anomaly_scores(files.store_once(inputs, run_folder(spark, "anomaly_inputs")))
 
 
 # ---------------------------------------------------------------- ingest, warehouse and delivery
@@ -510,6 +511,16 @@ def daily_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_command([source_dir, os.path.join(run, "lake"), os.path.join(run, "warehouse"), RUN_DATE.isoformat()], spark)
 
 
+def warehouse_daily_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first day's stored warehouse table after the next day's changes to users, cards and transactions."""
+    root = os.path.join(run_folder(spark, "warehouse_daily_update"), "wide_by_card")
+    users, cards, stored = read_tables(spark, source_dir, *SOURCE_TABLES)
+    users_next, cards_next, batch = read_tables(spark, source_dir, "user_data_next", "card_data_next", "transaction_data_new")
+    updates.start_table(root, RUN_DATE, users, cards, stored)
+    updates.apply_day(root, NEXT_DATE, (users, cards), (users_next, cards_next), stored, batch)
+    return updates.read_table(spark, root)
+
+
 def past_day_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first day's warehouse table, rebuilt a day later by the command from the snapshots stored on that day."""
     run = run_folder(spark, "past_day_rebuild")

@@ -84,6 +84,12 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = 5, mode: str =
     out.write.mode(mode).parquet(path)
 
 
+def store_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, for results that several later steps use."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite") -> None:
     """Headed CSV for BI, quoting fields that hold commas, quotes or line breaks."""
     out = df.repartition(n_files) if n_files else df

@@ -96,6 +96,26 @@ def test_anomaly_scores_one_per_wide_row(spark):
     assert scores.filter((F.col("anomaly_score") < 0) | (F.col("anomaly_score") > 1)).count() == 0
 
 
+def test_an_unusual_amount_ranks_first(spark):
+    from cardlake.operators import models
+
+    rows = [(i, i % 4, i % 4, i % 3, 10.0 + i % 7, "10:00") for i in range(80)] + [(99, 1, 1, 0, 900.0, "10:00"), (98, 5, 5, 0, 20.0, "10:00")]
+    rows += [(i, 6, 6, 0, 5.0, "10:00") for i in range(100, 105)] + [(105, 6, 6, 0, 700.0, "10:00")]
+    wide = spark.createDataFrame(rows, "Transaction_id long, user_id long, card_id long, merchant_id long, amount double, hour_of_day string")
+    scores = {r["Transaction_id"]: r for r in models.transaction_anomaly_scores(wide).collect()}
+    assert {i for i, _ in sorted(scores.items(), key=lambda s: -s[1]["anomaly_score"])[:2]} == {99, 105}
+    others = [10.0 + i % 7 for i in range(80) if i % 4 == 1]
+    mean = sum(others) / len(others)
+    spread = (sum((x - mean) ** 2 for x in others) / (len(others) - 1)) ** 0.5
+    assert abs(scores[99]["card_z"] - (900 - mean) / spread) < 0.001
+    assert scores[98]["card_z"] is None
+
+
+def test_anomaly_scores_read_one_stored_table(spark):
+    plan = catalog.transaction_anomaly_scores(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert "anomaly_inputs" in plan and "transaction_data" not in plan
+
+
 def test_forecast_holds_up_on_held_out_months(spark):
     from cardlake.operators import models
 
