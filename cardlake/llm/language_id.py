@@ -94,8 +94,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
     rows = labelled.select(F.col(language).cast("string"), text).dropna()
     counts = rows.mapInArrow(_count_by_language, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
-    ranked = counts.withColumn("rank", F.row_number().over(order) - 1)
-    return ranked.filter(F.col("rank") < LANGUAGE_PROFILE).select("language", "gram", "rank")
+    ranked = counts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= LANGUAGE_PROFILE)  # each task keeps its own best
+    return ranked.select("language", "gram", (F.col("place") - 1).alias("rank"))
 
 
 class LanguageIdentifier:

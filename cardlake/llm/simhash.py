@@ -28,6 +28,8 @@ from cardlake.llm.tables import settle
 SEED = 42
 BLOCKS, BLOCK_BITS = 4, 16
 VARIANTS = 1 + 64 - BLOCK_BITS
+#: Variants that one task emits, about.
+VARIANTS_AT_ONCE = 1 << 21
 #: The variants find every pair within so many bits.
 MOST_BITS = 3
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -135,7 +137,9 @@ def link_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     """Links (a, b) between distinct fingerprints (column fp) that connect all pairs within ``most_bits``, 3 at most."""
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"fingerprints are linked within 0 to {MOST_BITS} bits")
-    variants = _emit_variants(prints.select("fp")).repartition("key").sortWithinPartitions("key")
+    # a few bytes hold many fingerprints, and each becomes BLOCKS x VARIANTS rows
+    spread = prints.select("fp").repartition(1 + prints.count() * BLOCKS * VARIANTS // VARIANTS_AT_ONCE, "fp")
+    variants = _emit_variants(spread).repartition("key").sortWithinPartitions("key")
     return variants.mapInArrow(lambda batches: _link_candidates(batches, most_bits), "a long, b long").distinct()
 
 

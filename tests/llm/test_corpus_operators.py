@@ -43,6 +43,10 @@ def test_language(odd, nothing):
     assert {r["f"]["language"] for r in odd.select(unlearned.column(F.col("text")).alias("f")).collect()} == {"und"}
 
 
+def test_profiles_are_cut_before_languages_come_together(odd):
+    assert "WindowGroupLimit" in language_id.learn_profiles(odd)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates(odd, nothing):
     found = simhash.near_duplicates(odd).collect()
     prints = {}
