@@ -156,6 +156,7 @@ class TermList:
         self.last, self.ends, impact_ends = np.frombuffer(row["blocks"], np.int64).reshape(-1, 3).T
         self.packed, self.lengths, self.totals = np.frombuffer(row["postings"], np.uint8), lengths, totals
         length, times = np.frombuffer(row["impacts"], np.int64).reshape(-1, 2).T
+        self.looked_up: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         self.highest = np.maximum.reduceat(contribution(times, length, *totals), np.r_[0, impact_ends[:-1]])
 
     def decompress(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +168,12 @@ class TermList:
         return docs, contribution(times, self.lengths[docs], *self.totals)
 
     def between(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents from ``low`` up to ``high``, and contributions."""
+        """Documents from ``low`` up to ``high``, and contributions; kept for other queries, which go through the same steps."""
+        if (low, high) not in self.looked_up:
+            self.looked_up[low, high] = self._between(low, high)
+        return self.looked_up[low, high]
+
+    def _between(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
         first, end = np.searchsorted(self.last, low), min(np.searchsorted(self.last, high) + 1, len(self.last))
         if first >= end:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
