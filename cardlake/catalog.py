@@ -534,6 +534,17 @@ def warehouse_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_mart(wide_table_by_card(spark, source_dir))
 
 
+def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, transactions and users with all subtotals by year, category, card brand and state."""
+    return reports.revenue_cube(_wide(spark, source_dir))
+
+
+def snapshot_profile_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw column of the next day's delivery profiled against the day before."""
+    pairs = [("user_data", "user_data_next"), ("card_data", "card_data_next"), ("transaction_data", "transaction_data_new")]
+    return quality.profile_changes({before: read_tables(spark, source_dir, before, after) for before, after in pairs})
+
+
 def bucketed_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same five reports from cards and transactions stored in common buckets, which join without a shuffle."""
     root = run_folder(spark, "bucketed_report_mart")

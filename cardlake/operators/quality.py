@@ -7,6 +7,9 @@ joins that Spark plans as shuffle or size-checked broadcast joins.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,3 +194,33 @@ def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     passed = checked.filter(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
     failed = checked.filter(F.col("reason").isNotNull())
     return passed, failed
+
+
+def _values_by_column(df: DataFrame, side: str) -> DataFrame:
+    """One row for each value of each column, as text, marked with its side. In numbers -0.0 is written as 0.0."""
+    texts = [F.when(F.col(c) == 0, F.lit(0).cast(kind)).otherwise(F.col(c)) if kind in ("double", "float") else F.col(c) for c, kind in df.dtypes]
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), t.cast("string").alias("value")) for c, t in zip(df.columns, texts)))
+    return df.select(F.explode(values).alias("v")).select("v.*", F.lit(side).alias("side"))
+
+
+def profile_changes(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column before and after, and values that are new, per table and column.
+
+    ``tables`` maps a table's name to its earlier and its later delivery. Values are compared as delivered. Equal ones are
+    counted within each task first, so a value that fills a column sends one row for each task.
+    """
+    profiles = []
+    for name, (before, after) in tables.items():
+        values = _values_by_column(before, "before").union(_values_by_column(after, "after"))
+        counts = values.groupBy("column_name", "value").agg(F.count_if(F.col("side") == "before").alias("b"), F.count_if(F.col("side") == "after").alias("a"))
+        filled, unseen = F.col("value").isNotNull(), F.col("value").isNotNull() & (F.col("b") == 0)
+        sums = {
+            "rows_before": F.sum("b"), "rows_after": F.sum("a"),
+            "nulls_before": F.sum(F.when(~filled, F.col("b"))), "nulls_after": F.sum(F.when(~filled, F.col("a"))),
+            "distinct_before": F.count_if(filled & (F.col("b") > 0)), "distinct_after": F.count_if(filled & (F.col("a") > 0)),
+            "unseen_values": F.count_if(unseen), "unseen_rows": F.sum(F.when(unseen, F.col("a"))),
+        }
+        columns = before.sparkSession.createDataFrame([(name, c) for c in before.columns], "table_name string, column_name string")
+        found = counts.groupBy("column_name").agg(*(value.alias(c) for c, value in sums.items()))
+        profiles.append(columns.join(found, "column_name", "left").select("table_name", "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in sums)))
+    return reduce(DataFrame.unionByName, profiles)

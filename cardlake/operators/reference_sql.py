@@ -13,6 +13,7 @@ import os
 
 from cardlake.operators.clean import CLEAN_USER_COLUMNS
 from cardlake.operators.joins import USER_CARD_CARD_COLUMNS, WIDE_BY_CARD_COLUMNS, WIDE_TRANSACTION_COLUMNS
+from cardlake.schemas import RAW_SCHEMAS
 
 _HERE = os.path.dirname(__file__)
 
@@ -59,6 +60,14 @@ WIDE_BY_CARD = _wide_by_card("(SELECT DISTINCT * FROM transaction_data)")
 
 # Reports over the card-level wide table, which the composed statement names ``wide``.
 ON_WIDE = {
+    "past_day_rebuild": "SELECT * FROM wide",
+    "revenue_cube": f"""
+        SELECT list_filter([CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                            CASE WHEN grouping(card_brand_category) = 0 THEN 'card_brand_category' END,
+                            CASE WHEN grouping(merchant_state) = 0 THEN 'merchant_state' END], lambda x: x IS NOT NULL) AS grouped_by,
+               year, category, card_brand_category, merchant_state, count(*) AS transactions, count(DISTINCT user_id) AS users,
+               {MONEY} AS Total_revenue
+        FROM wide GROUP BY CUBE (year, category, card_brand_category, merchant_state)""",
     "user_yearly_spend": f"SELECT user_id, year, {MONEY} AS Highest_transaction_amount FROM wide GROUP BY 1, 2",
     "top_spender_per_year": f"""
         SELECT user_id, year, Highest_transaction_amount, CAST(1 AS INTEGER) AS "Rank" FROM (
@@ -454,6 +463,23 @@ ON_RAW["merchant_directory"] = f"""
     LEFT JOIN {_usual('mcc', 'mcc')} k ON k.merchant_id = m.merchant_id"""
 
 
+def _profile_change(before: str, after: str, column: str) -> str:
+    def one(what: str, table: str) -> str:
+        return f"(SELECT {what} FROM {table})"
+
+    unseen = f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {before} WHERE {column} IS NOT NULL)"
+    counts = [one(f"{what}", t) for what in ("count(*)", f"count(*) - count({column})", f"count(DISTINCT {column})") for t in (before, after)]
+    counts += [one(what, f"{after} WHERE {unseen}") for what in (f"count(DISTINCT {column})", "count(*)")]
+    return f"SELECT '{before}' AS table_name, '{column}' AS column_name, {', '.join(counts)}"
+
+
+ON_RAW["snapshot_profile_change"] = " UNION ALL ".join(
+    _profile_change(before, after, field.name)
+    for before, after in (("user_data", "user_data_next"), ("card_data", "card_data_next"), ("transaction_data", "transaction_data_new"))
+    for field in RAW_SCHEMAS[before].fields
+)
+
+
 def _ct(source: str) -> str:
     return f"ct AS ({_clean_transactions(source)})"
 

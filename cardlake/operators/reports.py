@@ -11,6 +11,7 @@ last step.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -283,6 +284,25 @@ def report_mart(wide: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+CUBE = ("year", "category", "card_brand_category", "merchant_state")
+
+
+def revenue_cube(wide: DataFrame, dimensions: Sequence[str] = CUBE) -> DataFrame:
+    """Transactions, distinct users and revenue for every combination of the dimensions and of each subset of them.
+
+    ``grouped_by`` names the subset, so that a subtotal differs from a NULL value. Rows are first brought to one for each
+    user and full combination, and only those are repeated for the subsets.
+    """
+    base = wide.groupBy("user_id", *dimensions).agg(F.count(F.lit(1)).alias("n"), F.sum(money_decimal("amount")).alias("revenue"))
+    cube = base.cube(*dimensions).agg(
+        F.grouping_id().alias("left_out"), F.sum("n").alias("transactions"), F.count_distinct("user_id").alias("users"),
+        F.round(F.sum("revenue"), 2).cast("double").alias("Total_revenue"),
+    )
+    last = len(dimensions) - 1
+    names = [F.when(F.col("left_out").bitwiseAND(1 << last - i) == 0, F.lit(name)) for i, name in enumerate(dimensions)]
+    return cube.select(F.array_compact(F.array(*names)).alias("grouped_by"), *dimensions, "transactions", "users", "Total_revenue")
+
+
 # ---------------------------------------------------------------- cards
 
 
