@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.command import main as run_command
-from cardlake.operators import approx, clean, imputation, inflation, joins, lateness, merchants, models, quality, reports
+from cardlake.operators import approx, clean, features, imputation, inflation, joins, lateness, merchants, models, quality, reports
 from cardlake.operators import snapshots
-from cardlake.plans import buckets, daily, history, store, updates
+from cardlake.plans import buckets, daily, erasure, history, star_schema, store, updates
 from cardlake.rules import AS_WRITTEN, CORRECTED
 from cardlake.schemas import RAW_SCHEMAS, TRANSACTION_COLUMNS
 from cardlake.session import run_folder
@@ -354,6 +354,12 @@ def card_version_at_transaction(spark: SparkSession, source_dir: str) -> DataFra
     return snapshots.card_version_at_transaction(txns, history, AS_WRITTEN.at(RUN_DATE))
 
 
+def card_monthly_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each card's activity, limit and exposure as known at the start of each month, with the month's spend as target."""
+    txns, versions = read_tables(spark, source_dir, "transaction_data", "card_data_history")
+    return features.card_monthly_features(txns, versions, RUN_DATE)
+
+
 def user_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users inserted, deleted or changed between day D and D+1."""
     old, new = read_tables(spark, source_dir, "user_data", "user_data_next")
@@ -554,6 +560,23 @@ def bucketed_report_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_mart(buckets.wide_from_buckets(spark, database))
 
 
+def bi_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day's warehouse stored as facts and dimensions: rows of each table, and facts without a dimension row."""
+    root = run_folder(spark, "bi_star_schema")
+    star_schema.store_star(*read_tables(spark, source_dir, *SOURCE_TABLES), root, RUN_DATE)
+    return star_schema.check_star(spark, root, RUN_DATE)
+
+
+def departed_user_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users missing from the next day's snapshot erased from all that the daily job stored; rows of each table."""
+    run = run_folder(spark, "departed_user_erasure")
+    lake, warehouse = os.path.join(run, "lake"), os.path.join(run, "warehouse")
+    daily.run_day(spark, _sources(spark, source_dir, (*SOURCE_TABLES, "card_data_history")), lake, warehouse, RUN_DATE)
+    users, users_next, cards = read_tables(spark, source_dir, "user_data", "user_data_next", "card_data")
+    gone = erasure.departed_users(users, users_next)
+    return erasure.erase_users(spark, lake, warehouse, gone, erasure.cards_of(gone, cards))
+
+
 def pseudonymous_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The warehouse rows for analysts, written without ids or personal details.
 

@@ -463,6 +463,58 @@ ON_RAW["merchant_directory"] = f"""
     LEFT JOIN {_usual('mcc', 'mcc')} k ON k.merchant_id = m.merchant_id"""
 
 
+_LIMIT = "regexp_replace(credit_limit, '[$]', '', 'g')"
+ON_RAW["card_monthly_features"] = f"""
+    WITH t AS (
+        SELECT card_id, transaction_date AS day, CAST(amount AS DECIMAL(38, 6)) AS amount
+        FROM ({_clean_transactions('(SELECT DISTINCT * FROM transaction_data)')}) c
+        WHERE card_id IS NOT NULL AND transaction_date <= DATE '2019-10-31'),
+    m AS (
+        SELECT card_id, CAST(unnest(generate_series(date_trunc('month', min(day)) + INTERVAL 1 MONTH, TIMESTAMP '2019-10-01',
+                                                    INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM t GROUP BY card_id),
+    f AS (
+        SELECT card_id, month, count(*) FILTER (day < month AND day >= month - INTERVAL 1 MONTH) AS n1,
+               sum(amount) FILTER (day < month AND day >= month - INTERVAL 1 MONTH) AS a1,
+               count(*) FILTER (day < month AND day >= month - INTERVAL 12 MONTH) AS n12,
+               sum(amount) FILTER (day < month AND day >= month - INTERVAL 12 MONTH) AS a12,
+               datediff('month', max(day) FILTER (day < month), month) AS since,
+               sum(amount) FILTER (day >= month AND day < month + INTERVAL 1 MONTH) AS own
+        FROM m JOIN t USING (card_id) GROUP BY 1, 2),
+    v AS (
+        SELECT id, valid_from, lower(trim(card_on_dark_web)) AS flag,
+               CASE WHEN regexp_full_match({_LIMIT}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*') THEN TRY_CAST(trim({_LIMIT}) AS DOUBLE) END AS credit_limit
+        FROM card_data_history)
+    SELECT card_id, month, n1, CAST(round(coalesce(a1, 0), 2) AS DOUBLE), n12, CAST(round(coalesce(a12, 0), 2) AS DOUBLE), since, credit_limit,
+           CASE WHEN flag IN ('t', 'true', 'y', 'yes', '1') THEN TRUE WHEN flag IN ('f', 'false', 'n', 'no', '0') THEN FALSE END,
+           CAST(round(coalesce(own, 0), 2) AS DOUBLE)
+    FROM f ASOF LEFT JOIN v ON f.card_id = v.id AND f.month >= v.valid_from"""
+
+ON_WIDE["bi_star_schema"] = """
+    SELECT 'fact_transaction' AS table_name, count(*) AS row_count, NULL AS unmatched_facts FROM wide
+    UNION ALL SELECT 'dim_user', count(*), 0 FROM user_data
+    UNION ALL SELECT 'dim_card', count(*), 0 FROM card_data
+    UNION ALL SELECT 'dim_merchant', count(DISTINCT merchant_id) + 1, 0 FROM transaction_data
+    UNION ALL SELECT 'dim_date', coalesce(datediff('day', min(transaction_date), max(transaction_date)) + 1, 0) + 1, 0 FROM wide"""
+
+
+def _erased(name: str, table: str, user: str, card: str = "NULL") -> str:
+    return f"""SELECT '{name}' AS stored_table, count(*) AS rows_before, count_if(theirs) AS rows_erased, count(*) - count_if(theirs) AS rows_after
+        FROM (SELECT coalesce({user} IN (SELECT id FROM gone), FALSE) OR coalesce({card} IN (SELECT id FROM gone_cards), FALSE) AS theirs FROM {table}) x"""
+
+
+ON_RAW["departed_user_erasure"] = f"""
+    WITH wide AS ({WIDE_BY_CARD}),
+    gone AS (SELECT id FROM user_data WHERE id NOT IN (SELECT id FROM user_data_next)),
+    gone_cards AS (SELECT id FROM card_data WHERE client_id IN (SELECT id FROM gone))
+    """ + " UNION ALL ".join([
+    _erased("user_data", "user_data", "id"), _erased("card_data", "card_data", "client_id", "id"),
+    _erased("transaction_data", "transaction_data", "client_id", "card_id"),
+    _erased("card_data_history", "card_data_history", "client_id", "id"),
+    _erased("warehouse", "wide", "user_id", "card_id"), _erased("extract", "wide", "user_id", "card_id"),
+])
+
+
 def _profile_change(before: str, after: str, column: str) -> str:
     def one(what: str, table: str) -> str:
         return f"(SELECT {what} FROM {table})"

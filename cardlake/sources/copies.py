@@ -66,6 +66,15 @@ def replace_partitions(df: DataFrame, root: str, column: str, values: Collection
         _make_current(spark, root, value, number)
 
 
+def empty_other_copy(spark: SparkSession, root: str, column: str, value, fmt: str = "parquet") -> None:
+    """Leave no rows in the copy of a partition that is not current, for rows that must not be kept anywhere."""
+    current = current_copies(spark, root)[str(value)]
+    other = copy_folder(root, column, value, current + 1)
+    fs, folder = hadoop_path(spark, other)
+    if fs.exists(folder):
+        read_partition(spark, root, column, value, fmt).limit(0).write.mode("overwrite").format(fmt).save(other)
+
+
 def read_partition(spark: SparkSession, root: str, column: str, value, fmt: str = "parquet") -> DataFrame:
     """Rows of one partition without the partition column; one that was never finished is an error."""
     number = current_copies(spark, root).get(str(value))

@@ -22,6 +22,7 @@ from cardlake.sources import copies
 from cardlake.sources.copies import hadoop_path
 
 DATE_COLUMN = "run_date"
+SNAPSHOT_COLUMN = "snapshot_date"
 
 
 def write_partition_folder(
@@ -60,14 +61,14 @@ def write_snapshot(df: DataFrame, root: str, table: str, day: _dt.date) -> int:
     """
     obs = Observation(f"snapshot_{table}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_date_partition(counted, os.path.join(root, table), day, "snapshot_date")
+    write_date_partition(counted, os.path.join(root, table), day, SNAPSHOT_COLUMN)
     return int(obs.get["rows"])
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, day: _dt.date, days_back: int = 0) -> DataFrame:
     """The snapshot of ``table`` for ``day`` minus ``days_back`` days."""
     target = day - _dt.timedelta(days=days_back)
-    return read_date_partition(spark, os.path.join(root, table), target, "snapshot_date")
+    return read_date_partition(spark, os.path.join(root, table), target, SNAPSHOT_COLUMN)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:

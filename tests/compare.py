@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ("user_data", "card_data", "transaction_data", "user_data_next", "card_data_next",
-          "transaction_data_new", "transaction_csv")
+          "transaction_data_new", "transaction_csv", "card_data_history")
 
 
 def duck(source_dir):

@@ -33,7 +33,8 @@ def test_matches_reference_sql(spark, small_duck, name):
 
 ODD_SAMPLE = ["clean_users", "clean_cards", "clean_transactions", "wide_table_by_card", "join_key_audit",
               "transaction_dedup", "user_yearly_spend", "refund_summary_by_merchant", "transaction_resend_check",
-              "user_coordinate_repair", "column_null_profile", "snapshot_profile_change", "revenue_cube", "top_spender_per_year"]
+              "user_coordinate_repair", "column_null_profile", "snapshot_profile_change", "revenue_cube", "top_spender_per_year",
+              "card_monthly_features", "bi_star_schema", "departed_user_erasure"]
 
 
 @pytest.mark.parametrize("name", ODD_SAMPLE)
