@@ -13,18 +13,25 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
-BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|article|section|header|footer|nav|aside|main|pre|blockquote|title|form)\b[^>]*>", re.IGNORECASE)
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Elements whose contents no reader sees, and the end of each; comments are like them.
+UNSEEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.IGNORECASE)
+UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "noscript", "template", "head")} | {"!--": re.compile("-->")}
+BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|article|section|header|footer|nav|aside|main|pre|blockquote|title|form)\b", re.IGNORECASE)
+TAG = re.compile(r"<[a-zA-Z/!?]")
+TITLE, TITLE_END = re.compile(r"<title\b", re.IGNORECASE), re.compile(r"</title\s*>", re.IGNORECASE)
+LINK, TARGET = re.compile(r"<a\s", re.IGNORECASE), re.compile(r"href\s*=\s*", re.IGNORECASE)
+VALUE = re.compile(r""""([^"]*)"|'([^']*)'|([^\s>]+)""")
+CHARACTER = re.compile(r"&#0*(\d+;?)")
 CHARSET = re.compile(r"charset\s*=\s*\"?([\w-]+)", re.IGNORECASE)
+COMPRESSED = re.compile(r"^content-encoding:\s*(?:x-)?(?:gzip|deflate)\s*$", re.IGNORECASE)
+PLAIN = re.compile(r"^content-type:\s*text/plain\b", re.IGNORECASE)
 
 FIELDS = ["record_id", "type", "refers_to", "target_uri", "date", "content_type", "block_digest"]
 
@@ -34,31 +41,99 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _tags(page: str, whole: bool = True) -> Iterator[tuple[int, int, str]]:
+    """Start and end of each tag, in order, and what it leaves between the texts around it.
+
+    With ``whole``, comments and elements that nobody sees count as one tag each. An end that was once not found is not looked for
+    again, so the time grows with the page's length, however many tags it leaves open.
+    """
+    at, never_ends = 0, set()
+    while tag := TAG.search(page, at):
+        start, end = tag.start(), None
+        if whole and (unseen := UNSEEN.match(page, start)):
+            kind = (unseen[1] or unseen[2]).lower()
+            if kind not in never_ends and not (end := UNSEEN_END[kind].search(page, unseen.end())):
+                never_ends.add(kind)
+        at = end.end() if end else page.find(">", start) + 1
+        if not at:
+            return
+        yield start, at, " " if end else "\n" if whole and BREAK.match(page, start) else ""
+
+
+def _unescape(text: str) -> str:
+    """Character references replaced; those beyond all characters become U+FFFD, however many digits they have."""
+    return html.unescape(CHARACTER.sub(lambda m: f"&#{m[1]}" if len(m[1]) < 9 else "\ufffd", text))
+
+
+def _without_tags(page: str, whole: bool = True) -> str:
+    parts, at = [], 0
+    for start, end, between in _tags(page, whole):
+        parts += page[at:start], between
+        at = end
+    return _unescape("".join([*parts, page[at:]]))
+
+
+def _lines(text: str) -> str:
+    return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block of text."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page))))
-    return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
+    return _lines(_without_tags(page))
 
 
 def _one_line(text: str) -> str:
-    return " ".join(html.unescape(TAG.sub("", text)).split())
+    return " ".join(_without_tags(text, whole=False).split())
+
+
+def _title(page: str) -> str | None:
+    """The contents of the first title element."""
+    if (tag := TITLE.search(page)) and (start := page.find(">", tag.end()) + 1) and (end := TITLE_END.search(page, start)):
+        return _one_line(page[start : end.start()])
+    return None
+
+
+def _links(page: str) -> Iterator[str]:
+    """The targets of all links, in order."""
+    for start, end, _ in _tags(page, whole=False):
+        if LINK.match(page, start) and (name := TARGET.search(page, start, end)) and (target := VALUE.match(page, name.end())):
+            yield _one_line(next(filter(None, target.groups()), ""))
+
+
+def _unpack(payload: bytes) -> bytes:
+    """Contents of gzip members or a zlib stream; what can't be unpacked is left out, and other data stays as it is."""
+    parts, rest = [], payload
+    while rest:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else payload
 
 
 def derive(record_id: str | None, http_header: str | None, payload: bytes | None) -> tuple[bytes, bytes]:
-    """The blocks of the metadata and the conversion record of one response."""
+    """The blocks of the metadata and the conversion record of one response.
+
+    A body that its header calls compressed is unpacked first, and one of plain text is taken as it is.
+    """
     status, *headers = (http_header or "").strip().splitlines() or [""]
     payload = payload or b""
+    body = _unpack(payload) if any(map(COMPRESSED.match, headers)) else payload
     charset = CHARSET.search(http_header or "")
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
+        page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:  # a name that is no charset
-        page = payload.decode("utf-8", "replace")
-    title = TITLE.search(page)
+        page = body.decode("utf-8", "replace")
+    plain = any(map(PLAIN.match, headers))
+    title = None if plain else _title(page)
     lines = [f"source-record-id: {record_id or ''}", f"source-payload-digest: {digest(payload)}", f"http-status-line: {status}"]
     lines += [f"http-header: {h.strip()}" for h in headers if h.strip()]
-    lines += [f"title: {_one_line(title[1])}"] if title else []
-    lines += [f"outlink: {_one_line(next(filter(None, m.groups()), ''))}" for m in LINK.finditer(page)]
-    return ("\r\n".join(lines) + "\r\n").encode("utf-8", "replace"), page_text(page).encode("utf-8", "replace")
+    lines += [] if title is None else [f"title: {title}"]
+    lines += [] if plain else [f"outlink: {link}" for link in _links(page)]
+    text = _lines(page) if plain else page_text(page)
+    return ("\r\n".join(lines) + "\r\n").encode("utf-8", "replace"), text.encode("utf-8", "replace")
 
 
 def _derived_id(record_id: str | None, kind: str) -> str:

@@ -211,3 +211,27 @@ def test_page_text_and_metadata():
     lines = metadata.decode().split("\r\n")
     assert {"title: A & B", "outlink: /x", "http-status-line: HTTP/1.1 200 OK", f"source-payload-digest: {warc.digest(page)}"} <= set(lines)
     assert warc.derive(None, None, None)[1] == b""
+
+
+HTML = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
+
+
+@pytest.mark.parametrize("opened", ["<title>", "<!--", "<script>", "<a href=", "<a href='", "<a ", "</title "])
+def test_a_long_page_of_unclosed_tags(opened):
+    started = time.process_time()
+    warc.derive(None, HTML, opened.encode() * 200_000)
+    assert time.process_time() - started < 20  # hours, if each tag were followed to the page's end
+
+
+def test_bodies_compressed_and_plain():
+    page = b"<title>A &amp; B</title><p>one<p>two <a href='/x>y'>three</a>"
+    packed = f"{HTML}\r\nContent-Encoding: gzip"
+    metadata, text = warc.derive(None, packed, gzip.compress(page[:20]) + gzip.compress(page[20:]))
+    assert text.split(b"\n")[:2] == [b"A & B", b"one"]
+    assert b"title: A & B\r\noutlink: /x>y\r\n" in metadata
+    assert warc.derive(None, packed, page)[1] == text  # not compressed after all
+    assert warc.derive(None, "HTTP/1.1 200 OK\r\nContent-Type: text/plain", b"a <b> &amp;  c")[1] == b"a <b> &amp; c"
+
+
+def test_character_references_of_any_length():
+    assert warc.page_text(f"&#{'9' * 5000};&#{'0' * 5000}65;&#x42;") == "�AB"
