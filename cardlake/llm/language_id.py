@@ -34,13 +34,12 @@ def letter_codes() -> np.ndarray:
     return codes
 
 
-def count_ngrams(texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Group, n-gram and count, sorted by both, over texts that each belong to a group below 65,536."""
+def _count_together(texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     points = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = letter_codes()[points]
     group = np.repeat(groups.astype(np.uint64) << np.uint64(48), [len(t) + 2 for t in texts])
     used = letters > 0
-    used[1:] |= letters[:-1] > 0
+    used[:-1] |= letters[1:] > 0  # the blank before a word, which belongs to the word's own text
     letters, group = np.r_[letters[used], np.zeros(2, np.uint64)], group[used]
     one, two, three = letters[:-2], letters[1:-1], letters[2:]
     pair = (one << np.uint64(16)) | two
@@ -57,6 +56,33 @@ def count_ngrams(texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.n
     return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
 
 
+def pieces(text: str) -> Iterator[str]:
+    """A text in pieces of about CHARACTERS_AT_ONCE characters, cut before a character that is no letter."""
+    start = 0
+    while len(text) - start > CHARACTERS_AT_ONCE:
+        end = start + CHARACTERS_AT_ONCE
+        while end < len(text) and text[end].isalpha():
+            end += 1
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def count_ngrams(texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, n-gram and count, sorted by both, over texts that each belong to a group below 65,536.
+
+    One long text is counted in pieces, so that memory does not grow with it.
+    """
+    if len(texts) != 1 or len(texts[0]) <= CHARACTERS_AT_ONCE:
+        return _count_together(texts, groups)
+    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for piece in pieces(texts[0]):
+        _, more, n = _count_together([piece], groups)
+        grams, place = np.unique(np.r_[grams, more], return_inverse=True)
+        counts = np.bincount(place, np.r_[counts, n], len(grams)).astype(np.int64)
+    return np.full(len(grams), groups[0], np.int64), grams, counts
+
+
 def has_letter(text: Column) -> Column:
     """Whether the text has a letter of any script; false for null."""
     return F.arrow_udf(lambda texts: pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_()), "boolean")(text)

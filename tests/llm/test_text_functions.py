@@ -2,6 +2,7 @@
 
 import base64
 import bz2
+import collections
 import gzip
 import lzma
 import random
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cardlake.llm import bpe, decontamination, secret_scan, simhash, warc
+from cardlake.llm import bpe, decontamination, language_id, secret_scan, simhash, warc
 
 # A credential made up for the test.
 PLAIN = 'password = "hunter2hunter2x"'
@@ -235,3 +236,23 @@ def test_bodies_compressed_and_plain():
 
 def test_character_references_of_any_length():
     assert warc.page_text(f"&#{'9' * 5000};&#{'0' * 5000}65;&#x42;") == "�AB"
+
+
+def ngrams_by_hand(text):
+    """Runs of up to three letters, where one blank at an end of the word may stand for a letter."""
+    counts = collections.Counter()
+    for word in "".join(c.lower() if c.isalpha() else " " for c in text).split():
+        padded = f" {word} "
+        grams = (padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+        counts.update(g for g in grams if len(g.strip()) >= max(1, len(g) - 1))
+    return sorted(counts.values())
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 7])
+def test_ngrams_belong_to_their_own_text(monkeypatch, at_once):
+    monkeypatch.setattr(language_id, "CHARACTERS_AT_ONCE", at_once)
+    texts = ["one two, three", "", "7", "éa b", "Straßen und Wege; und Wege"]
+    for part in language_id.slices(texts):
+        group, _, count = language_id.count_ngrams(texts[part], np.arange(part.start, part.stop))
+        for i in range(part.start, part.stop):
+            assert sorted(count[group == i].tolist()) == ngrams_by_hand(texts[i])
