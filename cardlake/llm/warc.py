@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-#: Elements whose contents no reader sees, and the end of each; comments are like them.
-UNSEEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.IGNORECASE)
+#: Comments and elements whose contents no reader sees (1), tags that end a line (2) and all others.
+TAG = re.compile(
+    r"<(?:(!--|(?:script|style|noscript|template|head)\b)|(/?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|article|section|header|footer"
+    r"|nav|aside|main|pre|blockquote|title|form)\b)|[a-z/!?])", re.IGNORECASE
+)
 UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "noscript", "template", "head")} | {"!--": re.compile("-->")}
-BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|article|section|header|footer|nav|aside|main|pre|blockquote|title|form)\b", re.IGNORECASE)
-TAG = re.compile(r"<[a-zA-Z/!?]")
 TITLE, TITLE_END = re.compile(r"<title\b", re.IGNORECASE), re.compile(r"</title\s*>", re.IGNORECASE)
 LINK, TARGET = re.compile(r"<a\s", re.IGNORECASE), re.compile(r"href\s*=\s*", re.IGNORECASE)
 VALUE = re.compile(r""""([^"]*)"|'([^']*)'|([^\s>]+)""")
@@ -41,35 +42,27 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _tags(page: str, whole: bool = True) -> Iterator[tuple[int, int, str]]:
-    """Start and end of each tag, in order, and what it leaves between the texts around it.
-
-    With ``whole``, comments and elements that nobody sees count as one tag each. An end that was once not found is not looked for
-    again, so the time grows with the page's length, however many tags it leaves open.
-    """
-    at, never_ends = 0, set()
-    while tag := TAG.search(page, at):
-        start, end = tag.start(), None
-        if whole and (unseen := UNSEEN.match(page, start)):
-            kind = (unseen[1] or unseen[2]).lower()
-            if kind not in never_ends and not (end := UNSEEN_END[kind].search(page, unseen.end())):
-                never_ends.add(kind)
-        at = end.end() if end else page.find(">", start) + 1
-        if not at:
-            return
-        yield start, at, " " if end else "\n" if whole and BREAK.match(page, start) else ""
-
-
 def _unescape(text: str) -> str:
     """Character references replaced; those beyond all characters become U+FFFD, however many digits they have."""
     return html.unescape(CHARACTER.sub(lambda m: f"&#{m[1]}" if len(m[1]) < 9 else "\ufffd", text))
 
 
-def _without_tags(page: str, whole: bool = True) -> str:
-    parts, at = [], 0
-    for start, end, between in _tags(page, whole):
-        parts += page[at:start], between
-        at = end
+def _seen(page: str) -> str:
+    """The text between tags, without comments and elements that nobody sees, and with a line break for tags that end a line.
+
+    An end that was once not found is not looked for again, so the time grows with the page's length, however many tags
+    it leaves open.
+    """
+    parts, at, never_ends = [], 0, set()
+    while tag := TAG.search(page, at):
+        start, end, kind = tag.start(), None, tag.lastindex
+        if kind == 1 and (name := tag[1].lower()) not in never_ends and not (end := UNSEEN_END[name].search(page, tag.end())):
+            never_ends.add(name)
+        after = end.end() if end else page.find(">", start) + 1
+        if not after:
+            break
+        parts += page[at:start], " " if end else "\n" if kind == 2 else ""
+        at = after
     return _unescape("".join([*parts, page[at:]]))
 
 
@@ -79,11 +72,16 @@ def _lines(text: str) -> str:
 
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block of text."""
-    return _lines(_without_tags(page))
+    return _lines(_seen(page))
 
 
 def _one_line(text: str) -> str:
-    return " ".join(_without_tags(text, whole=False).split())
+    """A title or an address without the tags in it."""
+    parts, at = [], 0
+    while (start := text.find("<", at)) >= 0 and (end := text.find(">", start)) >= 0:
+        parts.append(text[at:start] if TAG.match(text, start) else text[at : end + 1])
+        at = end + 1
+    return " ".join(_unescape("".join([*parts, text[at:]])).split())
 
 
 def _title(page: str) -> str | None:
@@ -95,8 +93,13 @@ def _title(page: str) -> str | None:
 
 def _links(page: str) -> Iterator[str]:
     """The targets of all links, in order."""
-    for start, end, _ in _tags(page, whole=False):
-        if LINK.match(page, start) and (name := TARGET.search(page, start, end)) and (target := VALUE.match(page, name.end())):
+    end = 0
+    for tag in LINK.finditer(page):
+        if tag.start() < end:  # inside the tag before
+            continue
+        if not (end := page.find(">", tag.end()) + 1):
+            return
+        if (name := TARGET.search(page, tag.end(), end)) and (target := VALUE.match(page, name.end())):
             yield _one_line(next(filter(None, target.groups()), ""))
 
 
