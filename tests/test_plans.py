@@ -3,6 +3,8 @@
 import pytest
 
 from cardlake import catalog
+from cardlake.plans import daily
+from cardlake.sources.tables import read_tables
 
 from sample_tables import SMALL
 
@@ -31,3 +33,13 @@ def test_scans_read_only_needed_columns(spark):
 def test_join_key_filters_reach_the_transaction_scan(spark):
     text = plan_text(catalog._wide(spark, SMALL))
     assert "PushedFilters: [IsNotNull(card_id), IsNotNull(client_id)]" in text
+
+
+def test_user_level_table_comes_in_five_parts_without_moving_its_rows(spark):
+    tables = read_tables(spark, SMALL, "user_data", "card_data", "transaction_data")
+    wide = daily.build_wide(*tables, catalog.RUN_DATE, by="user", n_files=5)
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Coalesce 5") < plan.index("Join") < plan.index("Exchange")
+    assert sum(1 for rows in wide.rdd.glom().map(len).collect() if rows) == 5
+    plain = daily.build_wide(*tables, catalog.RUN_DATE, by="user")
+    assert wide.exceptAll(plain).isEmpty() and plain.exceptAll(wide).isEmpty()
