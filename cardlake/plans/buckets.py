@@ -19,8 +19,7 @@ CARDS, TRANSACTIONS = "cards_with_owners", "transactions_by_card"
 
 
 def _store(df: DataFrame, root: str, name: str, keys: tuple[str, str], buckets: int) -> None:
-    # dealt out as Spark deals rows to buckets, so that each task writes one file
-    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer = df.write.bucketBy(buckets, *keys).sortBy(*keys)
     writer.mode("overwrite").option("path", os.path.join(root, name.rpartition(".")[2])).saveAsTable(name)
 
 
@@ -32,8 +31,11 @@ def store_buckets(
     A bucket should fit in an executor's memory for sorting: take about one for each million transactions.
     """
     users_raw.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    _store(user_cards(users_raw, cards_raw, rules), root, f"{database}.{CARDS}", ("card_id", "user_id"), buckets)
-    _store(clean_transactions(transactions_raw.distinct(), rules), root, f"{database}.{TRANSACTIONS}", ("card_id", "client_id"), buckets)
+    # dealt out as Spark deals rows to buckets, so that each task writes one file
+    cards = user_cards(users_raw, cards_raw, rules).repartition(buckets, "card_id", "user_id")
+    _store(cards, root, f"{database}.{CARDS}", ("card_id", "user_id"), buckets)
+    transactions = transactions_raw.repartition(buckets, "card_id", "client_id").distinct()
+    _store(clean_transactions(transactions, rules), root, f"{database}.{TRANSACTIONS}", ("card_id", "client_id"), buckets)
 
 
 def wide_from_buckets(spark: SparkSession, database: str) -> DataFrame:
