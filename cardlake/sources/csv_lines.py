@@ -9,7 +9,7 @@ any number and size parse in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.parsing import PLAIN_INTEGER, PLAIN_NUMBER
@@ -44,7 +44,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), 1)
     fields = F.transform(raw, _unquote)
-    staged = lines.select("file_name", "line_number", "line", fields.alias("__f"))
+    # Exploded from an array of one, filters stay behind the split; moved before it, they would split the line for each check.
+    staged = lines.select("file_name", "line_number", "line", F.explode(F.array(fields)).alias("__f"))
     f = [F.col("__f")[i] for i in range(len(COLUMNS))]
     n = F.size("__f")
     blank = F.trim(F.col("line")) == ""
@@ -86,14 +87,16 @@ def load_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_records(parsed), quarantined_lines(parsed)
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Lines with 1-based numbers from whole-file rows ``(path, value)``.
+def number_lines(text: DataFrame) -> DataFrame:
+    """``(file_name, line_number, line)`` of rows ``(path, part, value)``, numbered from 1 in each file.
 
-    For files read with the text source's ``wholetext`` option; one file is
-    split by one task, so this suits files of bounded size as landed by a feed.
+    ``part`` is where in its file a task began to read. Rows must come as they were read: those of a part follow each other in
+    one partition. So a file of any size is read by many tasks, and only a count of each part is brought together.
     """
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.select(
-        F.col("path").alias("file_name"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    )
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    placed = text.withColumn("n", F.monotonically_increasing_id())
+    parts = placed.groupBy("path", "part").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("path", "part", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("n") - F.col("first") + 1
+    line = F.regexp_replace("value", r"\r\z", "")
+    return placed.join(F.broadcast(parts), ["path", "part"]).select(F.col("path").alias("file_name"), number.alias("line_number"), line.alias("line"))
