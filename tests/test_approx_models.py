@@ -111,6 +111,11 @@ def test_an_unusual_amount_ranks_first(spark):
     assert scores[98]["card_z"] is None
 
 
+def test_segments_read_the_transactions_once(spark):
+    plan = catalog.user_spend_segments(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert "transaction_data" not in plan
+
+
 def test_anomaly_scores_read_one_stored_table(spark):
     plan = catalog.transaction_anomaly_scores(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
     assert "anomaly_inputs" in plan and "transaction_data" not in plan
