@@ -116,6 +116,11 @@ def test_segments_read_the_transactions_once(spark):
     assert "transaction_data" not in plan
 
 
+def test_exposure_scores_read_the_transactions_once(spark):
+    plan = catalog.dark_web_exposure_model(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert "transaction_data" not in plan
+
+
 def test_anomaly_scores_read_one_stored_table(spark):
     plan = catalog.transaction_anomaly_scores(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
     assert "anomaly_inputs" in plan and "transaction_data" not in plan
