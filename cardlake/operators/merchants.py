@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.categories import mcc_category
 from cardlake.functions.parsing import parse_flag
-from cardlake.operators.repeats import distinct_rows
+from cardlake.operators.repeats import distinct_rows, row_key
 
 
 def _place(name: str) -> Column:
@@ -22,8 +22,9 @@ def merchant_directory(txns_raw: DataFrame) -> DataFrame:
     Each column is decided on its own, and among equally frequent values the smallest wins. A merchant without any
     value in a column, such as the state of an online merchant, has NULL there.
     """
-    rows = distinct_rows(txns_raw, "id").filter(F.col("merchant_id").isNotNull())
-    usual = rows.select("merchant_id", _place("merchant_city"), _place("merchant_state"), "mcc").groupBy("merchant_id").agg(
+    named = txns_raw.filter(F.col("merchant_id").isNotNull())
+    needed = named.select("id", row_key(named.columns), "merchant_id", _place("merchant_city"), _place("merchant_state"), "mcc")
+    usual = distinct_rows(needed, "id").groupBy("merchant_id").agg(
         *[F.mode(c, deterministic=True).alias(c) for c in ("merchant_city", "merchant_state", "mcc")],
         F.count(F.lit(1)).alias("transactions"),
     )

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from cardlake import catalog
+from cardlake.operators.merchants import merchant_directory
 from cardlake.plans import daily, erasure, star_schema
 from cardlake.sources import files
 from cardlake.sources.tables import read_tables
@@ -23,6 +24,19 @@ def test_facts_and_dimensions_give_the_wide_table(spark, tmp_path):
     assert not {"address", "credit_limit"} & set(facts.columns)
 
 
+def test_merchants_are_found_without_moving_whole_transactions(spark):
+    txns = spark.sql("""
+        select 1L as id, date, 7L as merchant_id, 'Rome' as merchant_city, '' as merchant_state, 5411 as mcc, amount, errors
+        from values ('2019-01-01', 'a', null), ('2019-01-01', 'a', null), ('2019-01-01', null, 'a'), (null, 'a', null) as t(date, amount, errors)
+    """)
+    directory = merchant_directory(txns)
+    assert [tuple(r) for r in directory.collect()] == [(7, "ROME", None, 5411, "Retail", 3)]
+    node = directory._jdf.queryExecution().optimizedPlan()
+    while "Repartition" not in node.nodeName():
+        node = node.children().head()
+    assert not {"date", "amount", "errors"} & {node.output().apply(i).name() for i in range(node.output().size())}
+
+
 def test_facts_without_a_dimension_row_are_counted(spark, tmp_path):
     users, cards, txns = read_tables(spark, TINY, *catalog.SOURCE_TABLES)
     star_schema.store_star(users, cards, txns, str(tmp_path), DAY)
