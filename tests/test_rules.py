@@ -71,6 +71,11 @@ def test_event_time(ansi_spark):
         "02:30:00", None]
 
 
+def test_event_times_in_looser_layouts_are_null(ansi_spark):
+    loose = ["2016-1-05 10:00:00", "2016-01-05 10:00:0Z", "2016-01-05 10:00:00Z", " 2016-01-05 10:00:00", "2016-01-05", "2016-01-05 24:00:00", "2016-02-30 10:00:00"]
+    assert apply(ansi_spark, loose, lambda c: p.parse_event_time(c)) == [None] * len(loose)
+
+
 def test_zip_and_digits(ansi_spark):
     assert apply(ansi_spark, [501.0, 123456.0, None, float("nan")], p.zip_text, "double") == ["501", "123456", None, None]
     assert apply(ansi_spark, [501.0, 123456.0], lambda c: p.zip_text(c, pad=True), "double") == ["00501", "123456"]
